@@ -104,7 +104,7 @@ def daily_contact_harvest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     return harvest(Tables(spark, folder), as_of)
 
 
-def site_contacts_by_config(spark: SparkSession, folder: str, site_id: int, as_of=DEFAULT_AS_OF) -> DataFrame:
+def site_contacts_by_config(spark: SparkSession, folder: str, site_id: int = 1, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run the contact job named by one site's layout; no rows for other layouts.
 
     An unknown site id raises ``KeyError`` before anything runs.

@@ -214,17 +214,15 @@ def regional_seeds(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFra
     )
 
 
-def pager_values(pages: DataFrame) -> DataFrame:
+def pager_values(pages: DataFrame, keep=("page_id", "url", "fetched_at")) -> DataFrame:
     """Total and row range read from each classifieds result page's pager."""
-    sel = pages.select(
-        "page_id", "url", "fetched_at", select_values("html", {"total": CL_TOTAL, "range": CL_RANGE}).alias("_p")
-    )
+    sel = pages.select(*keep, select_values("html", {"total": CL_TOTAL, "range": CL_RANGE}).alias("_p"))
     total = F.regexp_replace(F.get("_p.total", 0), r"^\s+|\s+$", "").try_cast("int")
     first_range = F.get("_p.range", 0)
     a = F.regexp_extract(first_range, r"(\d+)\D+(\d+)", 1)
     b = F.regexp_extract(first_range, r"(\d+)\D+(\d+)", 2)
     range_rows = F.when(a != "", b.try_cast("int") - a.try_cast("int") + 1)
-    return sel.select("page_id", "url", "fetched_at", total.alias("total"), range_rows.alias("range_rows"))
+    return sel.select(*keep, total.alias("total"), range_rows.alias("range_rows"))
 
 
 def classifieds_listing_pages(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:

@@ -24,3 +24,28 @@ def materialize(df: DataFrame) -> DataFrame:
     """Eagerly checkpoint ``df`` so later reads never recompute it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Cut ``df`` from its lineage for iterative jobs.
+
+    With a checkpoint folder configured this is a reliable checkpoint;
+    without one the rows are cached, which keeps the lineage so a lost
+    executor's part is recomputed.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        return materialize(df)
+    return df.cache()
+
+
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; only when none is configured (a local
+    session) a fresh local folder is created and set for this application."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gleaner-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
