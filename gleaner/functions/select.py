@@ -98,3 +98,47 @@ def select_rows(html, container: str, row_tag: str, fields: dict, limit=None) ->
 
     udf = F.pandas_udf(run, rows_schema(fields))
     return udf(_col(html))
+
+
+def select_page(html, paths: dict, rows: tuple | None = None) -> Column:
+    """One parse per page for both shapes: a struct with one ``array<string>``
+    per named path and, when ``rows = (container, row_tag, fields, limit)``
+    is given, a ``_rows`` field shaped like ``select_rows``."""
+    for p in paths.values():
+        _html.compile_path(p)
+    names = list(paths)
+    specs = [paths[n] for n in names]
+    fields = {}
+    if rows is not None:
+        container, row_tag, fields, limit = rows
+        _html.compile_path(container)
+        for p in fields.values():
+            _html.compile_path(p)
+    field_names = list(fields)
+    schema = values_schema(paths)
+    if rows is not None:
+        schema = schema.add("_rows", rows_schema(fields))
+
+    def run(pages: pd.Series) -> pd.DataFrame:
+        compiled = [_html.compile_path(p) for p in specs]
+        out = [[] for _ in names]
+        row_out = []
+        for source in pages:
+            if not isinstance(source, str) or not source:
+                for col in out:
+                    col.append([])
+                row_out.append([])
+                continue
+            root = _html.parse_html(source)
+            for col, path in zip(out, compiled):
+                col.append(_html.select(root, path, source))
+            if rows is not None:
+                found = _html.select_rows(root, container, row_tag, fields, source, limit)
+                row_out.append([{**{n: r[n] for n in field_names}, "_markup": r["_markup"]} for r in found])
+        data = dict(zip(names, out))
+        if rows is not None:
+            data["_rows"] = row_out
+        return pd.DataFrame(data)
+
+    udf = F.pandas_udf(run, schema)
+    return udf(_col(html))

@@ -59,3 +59,28 @@ def offset_fanout(df: DataFrame, total_col: str, step: int, url_col: str = "url"
             ),
         )
     )
+
+
+def keyword_list(keywords: DataFrame) -> list:
+    """The keyword configuration as (keyword_id, keyword) pairs on the driver.
+
+    Keywords are configuration, read with a size check like the site table.
+    """
+    rows = keywords.select("keyword_id", "keyword").limit(MAX_CONFIG_ROWS + 1).collect()
+    if len(rows) > MAX_CONFIG_ROWS:
+        raise ValueError("search_keywords is too large to be configuration")
+    return [(int(r["keyword_id"]), r["keyword"]) for r in rows]
+
+
+def with_each_keyword(df: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Each row of ``df`` once per configured keyword (``keyword_id``, ``keyword``).
+
+    The keywords become a literal array that every row explodes, so the
+    fan-out is a narrow projection rather than a join.
+    """
+    pairs = [
+        F.struct(F.lit(i).cast("bigint").alias("keyword_id"), F.lit(k).alias("keyword")) for i, k in keyword_list(keywords)
+    ]
+    if not pairs:
+        return df.withColumn("keyword_id", F.lit(None).cast("bigint")).withColumn("keyword", F.lit(None).cast("string")).limit(0)
+    return df.withColumn("_kw", F.explode(F.array(*pairs))).select("*", "_kw.keyword_id", "_kw.keyword").drop("_kw")

@@ -33,11 +33,12 @@ from gleaner.functions.dates import (
     target_day,
 )
 from gleaner.functions.patterns import DATE_ISO, DATE_SLASH, EMAIL_DIGITS, EMAIL_NARROW
-from gleaner.functions.select import select_values
+from gleaner.functions.select import select_page, select_values
 from gleaner.functions.urls import fill_template, form_encode, host_of, last_segment_id, resolve_url, within_domains
 from gleaner.operators.emails import all_emails, drop_blocked, first_email
 from gleaner.operators.listings import aligned_rows, zipped_pairs
-from gleaner.operators.seeds import bounded, keyword_seeds, offset_fanout, page_number_fanout
+from gleaner.operators.seeds import bounded, keyword_seeds, offset_fanout, page_number_fanout, with_each_keyword
+from gleaner.sources.checkpoint import cut_lineage
 from gleaner.sources.config import Site
 from gleaner.sources.ledger import drop_known
 from gleaner.sources.pages import on_site, usable_pages
@@ -201,17 +202,16 @@ def regional_hosts(pages: DataFrame, site: Site) -> DataFrame:
 
 def regional_seeds(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
     """One search URL per region host and keyword (keywords are broadcast)."""
-    regions = regional_hosts(pages, site)
-    kws = bounded(keywords.select("keyword_id", "keyword"))
+    return _regional_seed_urls(regional_hosts(pages, site), keywords, site)
+
+
+def _regional_seed_urls(regions: DataFrame, keywords: DataFrame, site: Site) -> DataFrame:
     url = fill_template(
         F.lit(site.search_template),
         site=F.concat(F.lit("http://"), F.col("region_host")),
         kw=form_encode(F.col("keyword"), site.space_token or "+"),
     )
-    # Every region with every keyword: the keyword side is a checked broadcast.
-    return regions.join(kws, how="cross").select(
-        "region_host", F.col("keyword_id").cast("bigint").alias("keyword_id"), url.alias("url")
-    )
+    return with_each_keyword(regions, keywords).select("region_host", "keyword_id", url.alias("url"))
 
 
 def pager_values(pages: DataFrame, keep=("page_id", "url", "fetched_at")) -> DataFrame:
@@ -225,7 +225,51 @@ def pager_values(pages: DataFrame, keep=("page_id", "url", "fetched_at")) -> Dat
     return sel.select(*keep, total.alias("total"), range_rows.alias("range_rows"))
 
 
-def classifieds_listing_pages(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
+def classifieds_facts(pages: DataFrame, site: Site) -> DataFrame:
+    """Everything the classifieds job reads from a page, from one parse per page.
+
+    Per usable page of the site: pager total and row range, result rows
+    (first link and first date text of each), the detail-page date and the
+    reply form's first value, plus region links of directory pages. The
+    result is narrow (no HTML) and is cut from its lineage, so every later
+    step joins small rows instead of re-reading or shuffling page bodies.
+    """
+    paths = {"total": CL_TOTAL, "range": CL_RANGE, "p3": CL_DETAIL_P3, "p2": CL_DETAIL_P2,
+             "reply": CL_REPLY_VALUE, "regions": CL_REGIONS}
+    sel = site_pages(pages, site).select(
+        "page_id", "url", "fetched_at", select_page("html", paths, rows=(CL_ROWS, "p", CL_ROW_FIELDS, None)).alias("_f")
+    )
+    first_range = F.get("_f.range", 0)
+    a = F.regexp_extract(first_range, r"(\d+)\D+(\d+)", 1)
+    b = F.regexp_extract(first_range, r"(\d+)\D+(\d+)", 2)
+    p3 = parse_iso(first_match_in("_f.p3", DATE_ISO))
+    p2 = parse_iso(first_match_in("_f.p2", DATE_ISO))
+    facts = sel.select(
+        "page_id",
+        "url",
+        "fetched_at",
+        F.regexp_replace(F.get("_f.total", 0), r"^\s+|\s+$", "").try_cast("int").alias("total"),
+        F.when(a != "", b.try_cast("int") - a.try_cast("int") + 1).alias("range_rows"),
+        F.transform(
+            "_f._rows", lambda r: F.struct(F.get(r["hrefs"], 0).alias("href"), F.get(r["dates"], 0).alias("date_raw"))
+        ).alias("rows"),
+        F.coalesce(p3, p2).alias("detail_posted"),
+        F.when(p3.isNotNull(), F.lit("p3")).when(p2.isNotNull(), F.lit("p2")).alias("detail_source"),
+        F.get("_f.reply", 0).alias("reply_value"),
+        F.col("_f.regions").alias("region_links"),
+    )
+    return cut_lineage(facts.dropDuplicates(["page_id"]))
+
+
+def regional_hosts_from(facts: DataFrame, site: Site) -> DataFrame:
+    links = facts.where(F.col("url").isin(list(site.start_urls))).select(
+        "url", F.explode("region_links").alias("href")
+    )
+    links = links.withColumn("region_host", host_of(resolve_url(F.col("url"), F.col("href"))))
+    return links.where(within_domains(F.col("region_host"), _domains(site))).select("region_host").distinct()
+
+
+def classifieds_listing_pages(facts: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
     """Result pages to read and how many rows of each: (url, rows).
 
     A seed page with up to ``page_step`` results is read in place for
@@ -233,32 +277,27 @@ def classifieds_listing_pages(pages: DataFrame, site: Site, keywords: DataFrame)
     rows its own range states. A seed page without a total is dropped.
     """
     step = int(site.page_step or 100)
-    seeds = regional_seeds(pages, site, keywords)
-    spages = site_pages(pages, site)
-    seed_pagers = pager_values(spages.join(seeds.select("url").distinct(), "url", "left_semi"))
-    seed_pagers = seed_pagers.where(F.col("total").isNotNull())
-    in_place = seed_pagers.where(F.col("total") <= step).select("url", F.col("total").alias("rows"))
-    offsets = offset_fanout(seed_pagers, "total", step).select(F.col("page_url").alias("url")).distinct()
-    offset_pages = pager_values(spages.join(offsets, "url", "left_semi")).select(
-        "url", F.col("range_rows").alias("rows")
-    )
-    return in_place.unionByName(offset_pages).where(F.col("rows") >= 1)
+    seeds = _regional_seed_urls(regional_hosts_from(facts, site), keywords, site).select("url").distinct()
+    seed_facts = facts.join(seeds, "url", "left_semi").where(F.col("total").isNotNull())
+    in_place = seed_facts.where(F.col("total") <= step).select("url", F.col("total").alias("n"))
+    offsets = offset_fanout(seed_facts, "total", step).select(F.col("page_url").alias("url")).distinct()
+    offset_pages = facts.join(offsets, "url", "left_semi").select("url", F.col("range_rows").alias("n"))
+    return in_place.unionByName(offset_pages).where(F.col("n") >= 1)
 
 
-def classifieds_rows(pages: DataFrame, site: Site, keywords: DataFrame, as_of) -> DataFrame:
+def classifieds_rows(facts: DataFrame, site: Site, keywords: DataFrame, as_of) -> DataFrame:
     """Listing rows of the pages to read: (page_id, url, row_num, href, date_raw, posted)."""
-    plan = classifieds_listing_pages(pages, site, keywords)
-    spages = site_pages(pages, site)
-    to_read = spages.join(plan.select("url").distinct(), "url", "left_semi")
-    rows = aligned_rows(to_read, CL_ROWS, "p", CL_ROW_FIELDS)
-    rows = rows.join(plan, "url", "inner").where(F.col("row_num") <= F.col("rows"))
+    plan = classifieds_listing_pages(facts, site, keywords)
+    read = facts.select("page_id", "url", "rows").join(plan, "url", "inner")
+    rows = read.select("page_id", "url", "n", F.posexplode("rows").alias("pos", "row"))
+    rows = rows.withColumn("row_num", (F.col("pos") + 1).cast("int")).where(F.col("row_num") <= F.col("n"))
     return rows.select(
         "page_id",
         "url",
         "row_num",
-        F.get("hrefs", 0).alias("href"),
-        F.get("dates", 0).alias("date_raw"),
-        parse_month_day(F.get("dates", 0), as_of).alias("posted"),
+        F.col("row.href").alias("href"),
+        F.col("row.date_raw").alias("date_raw"),
+        parse_month_day(F.col("row.date_raw"), as_of).alias("posted"),
     )
 
 
@@ -267,30 +306,33 @@ def detail_dates(pages: DataFrame) -> DataFrame:
     sel = pages.select(
         "page_id", "url", select_values("html", {"p3": CL_DETAIL_P3, "p2": CL_DETAIL_P2}).alias("_d")
     )
-    p3 = first_match_in("_d.p3", DATE_ISO)
-    p2 = first_match_in("_d.p2", DATE_ISO)
+    p3 = parse_iso(first_match_in("_d.p3", DATE_ISO))
+    p2 = parse_iso(first_match_in("_d.p2", DATE_ISO))
     return sel.select(
         "page_id",
         "url",
-        F.coalesce(parse_iso(p3), parse_iso(p2)).alias("posted"),
-        F.when(parse_iso(p3).isNotNull(), F.lit("p3")).when(parse_iso(p2).isNotNull(), F.lit("p2")).alias("source"),
+        F.coalesce(p3, p2).alias("posted"),
+        F.when(p3.isNotNull(), F.lit("p3")).when(p2.isNotNull(), F.lit("p2")).alias("source"),
     ).where(F.col("posted").isNotNull())
 
 
 def classifieds(pages: DataFrame, site: Site, keywords: DataFrame, entries: DataFrame, as_of) -> DataFrame:
     """New reply addresses of postings dated ``as_of`` across regions and keywords."""
     day = as_date(as_of)
-    rows = allowed_targets(classifieds_rows(pages, site, keywords, as_of).where(F.col("href").isNotNull()), site)
-    spages = site_pages(pages, site)
+    facts = classifieds_facts(pages, site)
+    rows = classifieds_rows(facts, site, keywords, as_of).where(F.col("href").isNotNull())
+    rows = allowed_targets(rows, site)
     dated = rows.where(F.col("posted") == day).select("target")
-    undated = rows.where(F.col("posted").isNull()).select("target").distinct()
-    detail = detail_dates(spages.join(undated.select(F.col("target").alias("url")), "url", "left_semi"))
-    recovered = detail.where(F.col("posted") == day).select(F.col("url").alias("target"))
+    undated = rows.where(F.col("posted").isNull()).select(F.col("target").alias("url")).distinct()
+    recovered = (
+        facts.join(undated, "url", "left_semi")
+        .where(F.col("detail_posted") == day)
+        .select(F.col("url").alias("target"))
+    )
     targets = dated.unionByName(recovered).distinct()
     replies = targets.select(
         F.concat(F.lit("http://"), host_of("target"), F.lit("/reply/"), last_segment_id("target")).alias("url")
     ).distinct()
-    forms = spages.join(replies, "url", "left_semi")
-    values = forms.select(F.get(select_values("html", {"v": CL_REPLY_VALUE})["v"], 0).alias("email"))
+    values = facts.join(replies, "url", "left_semi").select(F.col("reply_value").alias("email"))
     found = values.where(F.col("email").isNotNull()).distinct()
     return drop_known(found, entries)

@@ -44,6 +44,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._sites: list[Site] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -72,7 +73,10 @@ class Tables:
         return self.table("blocked_addresses")
 
     def sites(self) -> list[Site]:
-        return load_sites(self.job_sites)
+        """Site configuration, read once per folder object."""
+        if self._sites is None:
+            self._sites = load_sites(self.job_sites)
+        return self._sites
 
     def site(self, name: str) -> Site:
         for s in self.sites():
