@@ -242,8 +242,8 @@ def classifieds_facts(pages: DataFrame, site: Site) -> DataFrame:
     first_range = F.get("_f.range", 0)
     a = F.regexp_extract(first_range, r"(\d+)\D+(\d+)", 1)
     b = F.regexp_extract(first_range, r"(\d+)\D+(\d+)", 2)
-    p3 = parse_iso(first_match_in("_f.p3", DATE_ISO))
-    p2 = parse_iso(first_match_in("_f.p2", DATE_ISO))
+    p3 = first_match_in("_f.p3", DATE_ISO)
+    p2 = first_match_in("_f.p2", DATE_ISO)
     facts = sel.select(
         "page_id",
         "url",
@@ -253,7 +253,7 @@ def classifieds_facts(pages: DataFrame, site: Site) -> DataFrame:
         F.transform(
             "_f._rows", lambda r: F.struct(F.get(r["hrefs"], 0).alias("href"), F.get(r["dates"], 0).alias("date_raw"))
         ).alias("rows"),
-        F.coalesce(p3, p2).alias("detail_posted"),
+        parse_iso(F.coalesce(p3, p2)).alias("detail_posted"),
         F.when(p3.isNotNull(), F.lit("p3")).when(p2.isNotNull(), F.lit("p2")).alias("detail_source"),
         F.get("_f.reply", 0).alias("reply_value"),
         F.col("_f.regions").alias("region_links"),
@@ -302,16 +302,17 @@ def classifieds_rows(facts: DataFrame, site: Site, keywords: DataFrame, as_of) -
 
 
 def detail_dates(pages: DataFrame) -> DataFrame:
-    """Posting dates read from detail pages: third paragraph's ISO time, else the second's."""
+    """Posting dates read from detail pages: the first ISO date in the third
+    paragraph's time, or in the second's when the third has none."""
     sel = pages.select(
         "page_id", "url", select_values("html", {"p3": CL_DETAIL_P3, "p2": CL_DETAIL_P2}).alias("_d")
     )
-    p3 = parse_iso(first_match_in("_d.p3", DATE_ISO))
-    p2 = parse_iso(first_match_in("_d.p2", DATE_ISO))
+    p3 = first_match_in("_d.p3", DATE_ISO)
+    p2 = first_match_in("_d.p2", DATE_ISO)
     return sel.select(
         "page_id",
         "url",
-        F.coalesce(p3, p2).alias("posted"),
+        parse_iso(F.coalesce(p3, p2)).alias("posted"),
         F.when(p3.isNotNull(), F.lit("p3")).when(p2.isNotNull(), F.lit("p2")).alias("source"),
     ).where(F.col("posted").isNotNull())
 
