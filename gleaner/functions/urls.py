@@ -56,19 +56,29 @@ def fill_template(template, **values) -> Column:
 
 
 def _remove_dot_segments(path: Column) -> Column:
-    """RFC 3986 5.2.4 for absolute paths, as a fold over the path segments."""
-    segs = F.split(path, "/", -1)
-    stack = F.aggregate(
-        F.slice(segs, 2, F.greatest(F.size(segs) - 1, F.lit(1))),
-        F.array().cast("array<string>"),
+    """RFC 3986 5.2.4 as a fold over path segments.
+
+    The output is kept as pieces: a rootless path's first segment without a
+    slash, every later segment with its leading slash. ``..`` drops the last
+    piece, ``.`` is skipped, and either one as the final segment leaves a
+    trailing slash. A rootless path first loses leading ``./`` and ``../``.
+    """
+    rootless = F.regexp_replace(path, r"^(?:\.\.?/)+", "")
+    absolute = path.startswith("/")
+    segs = F.when(absolute, F.split(path, "/", -1)).otherwise(F.split(rootless, "/", -1))
+    start = F.when(absolute, F.array().cast("array<string>")).otherwise(F.slice(segs, 1, 1))
+    tokens = F.slice(segs, 2, F.greatest(F.size(segs) - 1, F.lit(1)))
+    pieces = F.aggregate(
+        tokens,
+        start,
         lambda acc, s: F.when(s == ".", acc)
         .when(s == "..", F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))))
-        .otherwise(F.concat(acc, F.array(s))),
+        .otherwise(F.concat(acc, F.array(F.concat(F.lit("/"), s)))),
     )
-    last = F.element_at(segs, -1)
-    stack = F.when(last.isin(".", ".."), F.concat(stack, F.array(F.lit("")))).otherwise(stack)
-    cleaned = F.concat(F.lit("/"), F.array_join(stack, "/"))
-    return F.when(path.startswith("/") & path.rlike(_DOT_SEGMENT), cleaned).otherwise(path)
+    trailing = (F.size(segs) > 1) & F.element_at(segs, -1).isin(".", "..")
+    pieces = F.when(trailing, F.concat(pieces, F.array(F.lit("/")))).otherwise(pieces)
+    cleaned = F.when(~absolute & rootless.isin(".", ".."), F.lit("")).otherwise(F.array_join(pieces, ""))
+    return F.when(path.rlike(_DOT_SEGMENT), cleaned).otherwise(path)
 
 
 def resolve_url(base, ref) -> Column:

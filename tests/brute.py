@@ -137,7 +137,7 @@ def resolve(base: str, ref: str) -> str:
                         merged = "/" + r.group(5)
                     else:
                         merged = b.group(5)[: b.group(5).rfind("/") + 1] + r.group(5)
-                    path = remove_dot_segments(merged) if merged.startswith("/") else merged
+                    path = remove_dot_segments(merged)
                 query = r.group(7)
             auth = b.group(4)
         scheme = b.group(2)
