@@ -148,7 +148,7 @@ def classifieds_seed_pages(pages: DataFrame, site: Site, keywords: DataFrame) ->
 
 def seed_totals(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
     """Regional search pages with their host, keyword and pager total."""
-    seeds = classifieds_seed_pages(pages, site, keywords).withColumn("host", F.lower("seed_host"))
+    seeds = classifieds_seed_pages(pages, site, keywords).withColumnRenamed("seed_host", "host")
     totals = pager_values(seeds, keep=("page_id", "url", "fetched_at", "host", "keyword_id"))
     return totals.dropDuplicates(["page_id", "keyword_id"])
 
@@ -317,26 +317,33 @@ def target_day_board_rows(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     return rows.where(F.col("posted") == target_day(as_of, days_back)).select("page_id", "row_num", "posted")
 
 
-def new_rows_per_snapshot(rows: DataFrame) -> DataFrame:
+def new_rows_per_snapshot(fetches: DataFrame, rows: DataFrame) -> DataFrame:
     """Per board fetch, rows read and rows whose markup no earlier fetch showed.
 
-    Row markup is keyed by its SHA-256 digest; the first fetch of each digest
-    is found by aggregation and joined back on (digest, first page), so a row
-    repeated on every snapshot is never gathered into one group of raw rows.
+    ``fetches`` lists every board fetch (page_id, fetched_at), so a fetch with
+    no rows reports zero. Row markup is keyed by its SHA-256 digest; the first
+    fetch of each digest is found by aggregation and joined back on (digest,
+    first page), so a row repeated on every snapshot is never gathered into
+    one group of raw rows.
     """
     keyed = rows.select("page_id", "fetched_at", "row_num", F.sha2(F.get("markup", 0), 256).alias("digest"))
     firsts = keyed.groupBy("digest").agg(F.min(F.struct("fetched_at", "page_id")).alias("_f")).select(
         "digest", F.col("_f.page_id").alias("page_id"), F.lit(True).alias("_new")
     )
     marked = keyed.join(firsts, ["digest", "page_id"], "left")
-    return marked.groupBy("page_id", "fetched_at").agg(
+    counts = marked.groupBy("page_id").agg(
         F.count(F.lit(1)).cast("int").alias("rows"), F.count("_new").cast("int").alias("new_rows")
     )
+    return fetches.join(counts, "page_id", "left").select(
+        "page_id", "fetched_at", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("new_rows", F.lit(0)).alias("new_rows")
+    )
 
 
 def board_new_rows_per_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = _board(Tables(spark, folder))
-    return new_rows_per_snapshot(rows)
+    t = Tables(spark, folder)
+    site = _site(t, "inline_board")
+    fetches = usable_pages(t.web_pages).where(F.col("url").isin(list(site.start_urls)))
+    return new_rows_per_snapshot(fetches.select("page_id", "fetched_at").distinct(), board_rows(t.web_pages, site))
 
 
 def backfill(rows: DataFrame, entries: DataFrame, first_day=BACKFILL_FIRST_DAY, last_day=BACKFILL_LAST_DAY) -> DataFrame:
