@@ -34,6 +34,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _once(udf):
+    """Keep the optimizer from copying the UDF into a filter above it.
+
+    A filter on a UDF's output is otherwise pushed below the projection and
+    the page is parsed twice; a non-deterministic UDF is evaluated exactly
+    where it is written. The parse itself is deterministic, so retried tasks
+    produce the same values.
+    """
+    return udf.asNondeterministic()
+
+
 def values_schema(paths: dict) -> T.StructType:
     return T.StructType([T.StructField(name, STRINGS) for name in paths])
 
@@ -63,8 +74,7 @@ def select_values(html, paths: dict) -> Column:
                 col.append(_html.select(root, path, source))
         return pd.DataFrame(dict(zip(names, out)))
 
-    udf = F.pandas_udf(run, values_schema(paths))
-    return udf(_col(html))
+    return _once(F.pandas_udf(run, values_schema(paths)))(_col(html))
 
 
 def rows_schema(fields: dict) -> T.ArrayType:
@@ -96,8 +106,7 @@ def select_rows(html, container: str, row_tag: str, fields: dict, limit=None) ->
             out.append([{**{n: r[n] for n in names}, "_markup": r["_markup"]} for r in rows])
         return pd.Series(out)
 
-    udf = F.pandas_udf(run, rows_schema(fields))
-    return udf(_col(html))
+    return _once(F.pandas_udf(run, rows_schema(fields)))(_col(html))
 
 
 def select_page(html, paths: dict, rows: tuple | None = None) -> Column:
@@ -140,5 +149,4 @@ def select_page(html, paths: dict, rows: tuple | None = None) -> Column:
             data["_rows"] = row_out
         return pd.DataFrame(data)
 
-    udf = F.pandas_udf(run, schema)
-    return udf(_col(html))
+    return _once(F.pandas_udf(run, schema))(_col(html))

@@ -20,7 +20,7 @@ from gleaner.functions.dates import (
     target_day,
 )
 from gleaner.functions.patterns import DATE_SLASH
-from gleaner.functions.select import select_values
+from gleaner.functions.select import select_page, select_values
 from gleaner.functions.urls import (
     fill_template,
     form_encode,
@@ -49,6 +49,7 @@ from gleaner.plans.contacts import (
     regional_seeds,
     site_pages,
 )
+from gleaner.sources.checkpoint import cut_lineage
 from gleaner.sources.config import Site, Tables
 from gleaner.sources.ledger import drop_known, entries_of
 from gleaner.sources.pages import usable_pages
@@ -326,7 +327,9 @@ def new_rows_per_snapshot(fetches: DataFrame, rows: DataFrame) -> DataFrame:
     first page), so a row repeated on every snapshot is never gathered into
     one group of raw rows.
     """
-    keyed = rows.select("page_id", "fetched_at", "row_num", F.sha2(F.get("markup", 0), 256).alias("digest"))
+    keyed = cut_lineage(
+        rows.select("page_id", "fetched_at", "row_num", F.sha2(F.get("markup", 0), 256).alias("digest"))
+    )
     firsts = keyed.groupBy("digest").agg(F.min(F.struct("fetched_at", "page_id")).alias("_f")).select(
         "digest", F.col("_f.page_id").alias("page_id"), F.lit(True).alias("_new")
     )
@@ -375,11 +378,25 @@ def classifieds_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of regional result pages, limited to the row count the pager's range states."""
     t = Tables(spark, folder)
     site = _site(t, "classifieds")
-    spages = site_pages(t.web_pages, site)
-    ranges = pager_values(spages).where(F.col("range_rows").isNotNull()).select("page_id", "range_rows").distinct()
-    rows = classifieds_p_rows(t.web_pages, site).join(ranges, "page_id")
-    rows = rows.where((F.col("pos") <= F.col("range_rows")) & (F.col("href").isNotNull() | F.col("date_raw").isNotNull()))
-    return rows.select("page_id", "pos", "href", "date_raw")
+    sel = site_pages(t.web_pages, site).select(
+        "page_id", select_page("html", {"range": CL_RANGE_TEXT}, rows=(CL_ROWS, "p", CL_ROW_FIELDS, None)).alias("_p")
+    )
+    rng = F.get("_p.range", 0)
+    a = F.regexp_extract(rng, r"(\d+)\D+(\d+)", 1)
+    b = F.regexp_extract(rng, r"(\d+)\D+(\d+)", 2)
+    limited = sel.select(
+        "page_id", F.when(a != "", b.try_cast("int") - a.try_cast("int") + 1).alias("n"), F.col("_p._rows").alias("_rows")
+    ).where(F.col("n") >= 1)
+    rows = limited.select("page_id", "n", F.posexplode("_rows").alias("pos", "row"))
+    rows = rows.select(
+        "page_id",
+        (F.col("pos") + 1).cast("int").alias("pos"),
+        F.get("row.hrefs", 0).alias("href"),
+        F.get("row.dates", 0).alias("date_raw"),
+        "n",
+    )
+    rows = rows.where((F.col("pos") <= F.col("n")) & (F.col("href").isNotNull() | F.col("date_raw").isNotNull()))
+    return rows.select("page_id", "pos", "href", "date_raw").dropDuplicates(["page_id", "pos"])
 
 
 def classifieds_row_dates(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
