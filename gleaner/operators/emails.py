@@ -14,22 +14,23 @@ from pyspark.sql import functions as F
 from gleaner.functions.patterns import EMAIL_FULL
 
 
-def first_email(pages: DataFrame, pattern: str = EMAIL_FULL, keep=("page_id", "url")) -> DataFrame:
-    """The leftmost address in each page's source; pages without one give no row."""
+def first_email(pages: DataFrame, pattern: str = EMAIL_FULL, keep=("page_id", "url"), dedup: bool = True) -> DataFrame:
+    """The leftmost address in each page's source; pages without one give no row.
+
+    ``dedup=False`` keeps replayed pages' repeated rows, for callers that only
+    aggregate or semi-join the result and so need no extra shuffle.
+    """
     email = F.nullif(F.regexp_extract("html", pattern, 1), F.lit(""))
-    return (
-        pages.select(*keep, email.alias("email"))
-        .where(F.col("email").isNotNull())
-        .dropDuplicates(["page_id"])
-    )
+    found = pages.select(*keep, email.alias("email")).where(F.col("email").isNotNull())
+    return found.dropDuplicates(["page_id"]) if dedup else found
 
 
-def all_emails(pages: DataFrame, pattern: str = EMAIL_FULL, keep=("page_id", "url")) -> DataFrame:
+def all_emails(pages: DataFrame, pattern: str = EMAIL_FULL, keep=("page_id", "url"), dedup: bool = True) -> DataFrame:
     """Every non-overlapping address in each page's source, ``pos`` from 1."""
     found = pages.select(
         *keep, F.posexplode(F.regexp_extract_all("html", F.lit(pattern), 1)).alias("pos", "email")
-    )
-    return found.withColumn("pos", (F.col("pos") + 1).cast("int")).dropDuplicates(["page_id", "pos"])
+    ).withColumn("pos", (F.col("pos") + 1).cast("int"))
+    return found.dropDuplicates(["page_id", "pos"]) if dedup else found
 
 
 def first_inside(value, pattern: str):
@@ -52,5 +53,5 @@ def distinct_addresses(pages: DataFrame, pattern: str = EMAIL_FULL) -> DataFrame
 
 def drop_blocked(contacts: DataFrame, blocked: DataFrame, col: str = "email") -> DataFrame:
     """Drop addresses equal (exactly, case-sensitively) to a blocked address."""
-    block = blocked.select(F.col("address").alias("_blocked")).distinct()
+    block = blocked.select(F.col("address").alias("_blocked"))
     return contacts.join(block, contacts[col] == block["_blocked"], "left_anti")

@@ -82,7 +82,7 @@ def site_pages(pages: DataFrame, site: Site) -> DataFrame:
 
 def pages_at_seeds(pages: DataFrame, seeds: DataFrame) -> DataFrame:
     """Pages stored at a seed URL; seeds come from configuration and are broadcast."""
-    return pages.join(bounded(seeds.select("url").distinct()), "url", "left_semi")
+    return pages.join(bounded(seeds.select("url")), "url", "left_semi")
 
 
 def allowed_targets(df: DataFrame, site: Site, base: str = "url", href: str = "href") -> DataFrame:
@@ -92,9 +92,12 @@ def allowed_targets(df: DataFrame, site: Site, base: str = "url", href: str = "h
 
 
 def _addresses_at(targets: DataFrame, found: DataFrame) -> DataFrame:
-    """Addresses found on pages at the target URLs, with the smallest target."""
-    wanted = targets.select(F.col("target").alias("url")).distinct()
-    hits = found.join(wanted, "url", "inner")
+    """Addresses found on pages at the target URLs, with the smallest target.
+
+    A semi join: repeated targets cannot multiply rows, so they are not
+    deduplicated first.
+    """
+    hits = found.join(targets.select(F.col("target").alias("url")), "url", "left_semi")
     return hits.groupBy("email").agg(F.min("url").alias("source_url"))
 
 
@@ -115,7 +118,7 @@ def dated_search(pages: DataFrame, site: Site, keywords: DataFrame, entries: Dat
     """New addresses (first narrow match per detail page) of postings dated ``as_of``."""
     listings = dated_search_listings(pages, site, keywords).where(F.col("posted") == as_date(as_of))
     targets = allowed_targets(listings, site)
-    found = first_email(site_pages(pages, site), EMAIL_NARROW)
+    found = first_email(site_pages(pages, site), EMAIL_NARROW, dedup=False)
     return drop_known(_addresses_at(targets, found), entries)
 
 
@@ -136,7 +139,7 @@ def paged_result_pages(pages: DataFrame, site: Site, keywords: DataFrame) -> Dat
 
 def paged_listings(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
     """Zipped (link, slash date) pairs of every numbered result page."""
-    result_urls = paged_result_pages(pages, site, keywords).select(F.col("page_url").alias("url")).distinct()
+    result_urls = paged_result_pages(pages, site, keywords).select(F.col("page_url").alias("url"))
     results = site_pages(pages, site).join(result_urls, "url", "left_semi")
     pairs = zipped_pairs(
         results, PAGED_LINKS, PAGED_DATES, texts_to_values=lambda texts: all_matches_in(texts, DATE_SLASH)
@@ -150,7 +153,7 @@ def paged_search(
     """New, unblocked addresses (every narrow match) of postings dated ``as_of``."""
     listings = paged_listings(pages, site, keywords).where(F.col("posted") == as_date(as_of))
     targets = allowed_targets(listings, site)
-    found = drop_blocked(all_emails(site_pages(pages, site), EMAIL_NARROW), blocked)
+    found = drop_blocked(all_emails(site_pages(pages, site), EMAIL_NARROW, dedup=False), blocked)
     return drop_known(_addresses_at(targets, found), entries)
 
 
@@ -185,7 +188,7 @@ def undated_search(pages: DataFrame, site: Site, keywords: DataFrame, entries: D
     results = pages_at_seeds(site_pages(pages, site), seeds)
     hits = results.select("url", F.explode(select_values("html", {"h": UNDATED_LINKS})["h"]).alias("href"))
     targets = allowed_targets(hits, site)
-    found = first_email(site_pages(pages, site), EMAIL_NARROW)
+    found = first_email(site_pages(pages, site), EMAIL_NARROW, dedup=False)
     return drop_known(_addresses_at(targets, found), entries)
 
 
@@ -266,7 +269,7 @@ def regional_hosts_from(facts: DataFrame, site: Site) -> DataFrame:
         "url", F.explode("region_links").alias("href")
     )
     links = links.withColumn("region_host", host_of(resolve_url(F.col("url"), F.col("href"))))
-    return links.where(within_domains(F.col("region_host"), _domains(site))).select("region_host").distinct()
+    return links.where(within_domains(F.col("region_host"), _domains(site))).select("region_host")
 
 
 def classifieds_listing_pages(facts: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
@@ -277,10 +280,10 @@ def classifieds_listing_pages(facts: DataFrame, site: Site, keywords: DataFrame)
     rows its own range states. A seed page without a total is dropped.
     """
     step = int(site.page_step or 100)
-    seeds = _regional_seed_urls(regional_hosts_from(facts, site), keywords, site).select("url").distinct()
+    seeds = _regional_seed_urls(regional_hosts_from(facts, site), keywords, site).select("url")
     seed_facts = facts.join(seeds, "url", "left_semi").where(F.col("total").isNotNull())
     in_place = seed_facts.where(F.col("total") <= step).select("url", F.col("total").alias("n"))
-    offsets = offset_fanout(seed_facts, "total", step).select(F.col("page_url").alias("url")).distinct()
+    offsets = offset_fanout(seed_facts, "total", step).select(F.col("page_url").alias("url"))
     offset_pages = facts.join(offsets, "url", "left_semi").select("url", F.col("range_rows").alias("n"))
     return in_place.unionByName(offset_pages).where(F.col("n") >= 1)
 
@@ -324,16 +327,16 @@ def classifieds(pages: DataFrame, site: Site, keywords: DataFrame, entries: Data
     rows = classifieds_rows(facts, site, keywords, as_of).where(F.col("href").isNotNull())
     rows = allowed_targets(rows, site)
     dated = rows.where(F.col("posted") == day).select("target")
-    undated = rows.where(F.col("posted").isNull()).select(F.col("target").alias("url")).distinct()
+    undated = rows.where(F.col("posted").isNull()).select(F.col("target").alias("url"))
     recovered = (
         facts.join(undated, "url", "left_semi")
         .where(F.col("detail_posted") == day)
         .select(F.col("url").alias("target"))
     )
-    targets = dated.unionByName(recovered).distinct()
+    targets = dated.unionByName(recovered)
     replies = targets.select(
         F.concat(F.lit("http://"), host_of("target"), F.lit("/reply/"), last_segment_id("target")).alias("url")
-    ).distinct()
+    )
     values = facts.join(replies, "url", "left_semi").select(F.col("reply_value").alias("email"))
     found = values.where(F.col("email").isNotNull()).distinct()
     return drop_known(found, entries)

@@ -49,7 +49,7 @@ def drop_known(found: DataFrame, entries: DataFrame, col: str = "email") -> Data
     A left anti join: repeated ledger lines cannot multiply rows, and Spark
     picks a broadcast or a shuffle join from the ledger's runtime size.
     """
-    known = entries.select(F.col("entry").alias("_entry")).distinct()
+    known = entries.select(F.col("entry").alias("_entry"))
     return found.join(known, found[col] == known["_entry"], "left_anti")
 
 
