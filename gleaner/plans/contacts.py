@@ -37,6 +37,7 @@ from gleaner.functions.select import select_page, select_values
 from gleaner.functions.urls import fill_template, form_encode, host_of, last_segment_id, resolve_url, within_domains
 from gleaner.operators.emails import all_emails, drop_blocked, first_email
 from gleaner.operators.listings import aligned_rows, zipped_pairs
+from gleaner.operators.routing import target_date_filter
 from gleaner.operators.seeds import bounded, keyword_seeds, offset_fanout, page_number_fanout, with_each_keyword
 from gleaner.sources.checkpoint import cut_lineage
 from gleaner.sources.config import Site
@@ -173,7 +174,7 @@ def board_rows(pages: DataFrame, site: Site, keep=("page_id", "url", "fetched_at
 
 def inline_board(pages: DataFrame, site: Site, entries: DataFrame, as_of, days_back: int = 0) -> DataFrame:
     """New addresses printed in board rows dated ``as_of`` minus ``days_back``."""
-    rows = board_rows(pages, site).where(F.col("posted") == target_day(as_of, days_back))
+    rows = target_date_filter(board_rows(pages, site), "posted", as_of, days_back)
     found = rows.select("page_id", F.explode("emails").alias("email"))
     firsts = found.groupBy("email").agg(F.min("page_id").alias("first_page_id"))
     return drop_known(firsts, entries)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions.urls import fill_template, form_encode, host_of, resolve_url, within_domains
+from gleaner.operators.dedup import url_dedup
 from gleaner.operators.links import follow, page_links, usable_at
 from gleaner.operators.seeds import bounded
 from gleaner.sources.checkpoint import cut_lineage
@@ -54,10 +55,8 @@ def site_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def frontier(pages: DataFrame) -> DataFrame:
     """Each distinct link target with the smallest linking page URL and parent count."""
-    r = resolved(pages).select("target", "url").distinct()
-    return r.groupBy(F.col("target").alias("url")).agg(
-        F.min("url").alias("parent_url"), F.count(F.lit(1)).alias("parents")
-    )
+    r = resolved(pages).select(F.col("target").alias("url"), F.col("url").alias("parent_url"))
+    return url_dedup(r)
 
 
 def unique_frontier_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,7 @@ from gleaner.functions.urls import (
     within_domains,
 )
 from gleaner.operators.listings import aligned_rows, zipped_pairs
+from gleaner.operators.routing import bad_date_route, count_route, reply_url_rewrite
 from gleaner.operators.seeds import bounded, keyword_seeds, offset_fanout
 from gleaner.plans.contact_jobs import DEFAULT_AS_OF
 from gleaner.plans.contacts import (
@@ -158,14 +159,8 @@ def count_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Route each regional search page by its total: read in place or paginate."""
     t = Tables(spark, folder)
     site = _site(t, "classifieds")
-    step = int(site.page_step or 100)
-    s = seed_totals(t.web_pages, site, t.search_keywords).where(F.col("total").isNotNull())
-    return s.select(
-        "page_id",
-        "url",
-        "total",
-        F.when(F.col("total") <= step, F.lit("in_place")).otherwise(F.lit("paginate")).alias("route"),
-    ).dropDuplicates(["page_id"])
+    routed = count_route(seed_totals(t.web_pages, site, t.search_keywords), "total", int(site.page_step or 100))
+    return routed.select("page_id", "url", "total", "route").dropDuplicates(["page_id"])
 
 
 def offset_page_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,30 +405,16 @@ def bad_date_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Route rows with a readable 'Mon d' date to the listing, others to the detail page."""
     t = Tables(spark, folder)
     rows = classifieds_p_rows(t.web_pages, _site(t, "classifieds")).where(F.col("href").isNotNull())
-    readable = F.regexp_replace("date_raw", r"^\s+|\s+$", "").rlike(
-        r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}$"
-    )
-    return rows.select(
-        "page_id",
-        "pos",
-        resolve_url(F.col("url"), F.col("href")).alias("detail_url"),
-        F.when(F.coalesce(readable, F.lit(False)), F.lit("listing")).otherwise(F.lit("detail")).alias("route"),
-    )
+    routed = bad_date_route(rows)
+    return routed.select("page_id", "pos", resolve_url(F.col("url"), F.col("href")).alias("detail_url"), "route")
 
 
 def reply_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Posting id and reply-page URL for every classifieds listing row with a link."""
     t = Tables(spark, folder)
     rows = classifieds_p_rows(t.web_pages, _site(t, "classifieds")).where(F.col("href").isNotNull())
-    rows = rows.withColumn("target", resolve_url(F.col("url"), F.col("href")))
-    pid = last_segment_id("target")
-    return rows.select(
-        "page_id",
-        "pos",
-        "href",
-        pid.alias("posting_id"),
-        F.concat(F.lit("http://"), host_of("target"), F.lit("/reply/"), pid).alias("reply_url"),
-    )
+    rows = reply_url_rewrite(rows.withColumn("target", resolve_url(F.col("url"), F.col("href"))), "target")
+    return rows.select("page_id", "pos", "href", "posting_id", "reply_url")
 
 
 def reply_form_address(spark: SparkSession, folder: str) -> DataFrame:
