@@ -33,9 +33,15 @@ def distinct_entries(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return entries_of(lines, line_col).groupBy("entry").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def read_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger lines under ``path`` as column ``line``; an absent ledger is empty."""
+def read_ledger_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
+    """Ledger lines under ``path`` as column ``line``; an absent ledger is empty.
+
+    ``fmt`` is ``text`` (one address per line) or ``parquet`` (one ``line``
+    column).
+    """
     try:
+        if fmt == "parquet":
+            return spark.read.schema("line string").parquet(path)
         return spark.read.text(path).withColumnRenamed("value", "line")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
@@ -53,15 +59,19 @@ def drop_known(found: DataFrame, entries: DataFrame, col: str = "email") -> Data
     return found.join(known, found[col] == known["_entry"], "left_anti")
 
 
-def append_to_ledger(new: DataFrame, path: str, col: str = "email") -> DataFrame:
+def append_to_ledger(new: DataFrame, path: str, col: str = "email", fmt: str = "text") -> DataFrame:
     """Append one address per line to the ledger at ``path``; returns the rows.
 
     The new rows are materialized before anything is written, because they
-    were computed against the same ledger that the write extends.
+    were computed against the same ledger that the write extends. Existing
+    files are never rewritten; a missing ledger is created.
     """
-    fixed = materialize(new.select(F.col(col).cast("string").alias("value")))
-    fixed.write.mode("append").text(path)
-    return fixed.withColumnRenamed("value", col)
+    fixed = materialize(new.select(F.col(col).cast("string").alias("line")))
+    if fmt == "parquet":
+        fixed.write.mode("append").parquet(path)
+    else:
+        fixed.write.mode("append").text(path)
+    return fixed.withColumnRenamed("line", col)
 
 
 def compact_ledger(spark: SparkSession, source: str, target: str) -> DataFrame:

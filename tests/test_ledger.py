@@ -78,3 +78,15 @@ def test_compaction_writes_distinct_entries_and_keeps_the_source(spark, scratch)
     got = [r.email for r in out.collect()]
     assert sorted(got) == sorted(want)
     assert sorted(r.line for r in read_ledger_lines(spark, src).collect()) == before
+
+
+def test_parquet_ledger_round_trip(spark, scratch):
+    path = os.path.join(scratch, "ledger.parquet")
+    t = Tables(spark, folder("odd"))
+    t.contact_ledger.select("line").write.parquet(path)
+    before = read_ledger_lines(spark, path, "parquet").count()
+    new = new_addresses_for_ledger(t.web_pages, entries_of(read_ledger_lines(spark, path, "parquet")))
+    added = append_to_ledger(new, path, fmt="parquet").count()
+    assert read_ledger_lines(spark, path, "parquet").count() == before + added
+    again = new_addresses_for_ledger(t.web_pages, entries_of(read_ledger_lines(spark, path, "parquet")))
+    assert append_to_ledger(again, path, fmt="parquet").count() == 0
