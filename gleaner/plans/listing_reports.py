@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.dates import (
     all_matches_in,
+    labelled_date_raw,
     first_match_in,
     parse_day_month_year,
     parse_month_day,
@@ -361,11 +362,11 @@ def board_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- classifieds
 
 
-def classifieds_p_rows(pages: DataFrame, site: Site) -> DataFrame:
+def classifieds_p_rows(pages: DataFrame, site: Site, keep=("page_id", "url")) -> DataFrame:
     """Every row (p element) of the site's result pages: href and raw date."""
-    rows = aligned_rows(site_pages(pages, site), CL_ROWS, "p", CL_ROW_FIELDS)
+    rows = aligned_rows(site_pages(pages, site), CL_ROWS, "p", CL_ROW_FIELDS, keep=keep)
     return rows.select(
-        "page_id", "url", F.col("row_num").alias("pos"), F.get("hrefs", 0).alias("href"), F.get("dates", 0).alias("date_raw")
+        *keep, F.col("row_num").alias("pos"), F.get("hrefs", 0).alias("href"), F.get("dates", 0).alias("date_raw")
     )
 
 
@@ -474,43 +475,103 @@ def page_title_values(spark: SparkSession, folder: str) -> DataFrame:
     return sel.dropDuplicates(["page_id"])
 
 
-def unified_listings(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One listings table across the board layouts.
+def _listings_by_layout(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Listing rows of every site layout with the result page's fetch time.
 
-    Columns: page_id, pos, href, url (resolved), date_raw, posted, site.
-    Keyword-search pairs, numbered result pages, board rows, classifieds rows
-    and undated search hits are read with their layout's rules.
+    Columns: page_id, fetched_at, pos, href, url (the result page), date_raw,
+    posted, site. Keyword-search pairs, numbered result pages, board rows,
+    classifieds rows and undated search hits are read with their layout's
+    rules.
     """
-    t = Tables(spark, folder)
     pages, kws = t.web_pages, t.search_keywords
-    cols = ["page_id", "pos", "href", "url", "date_raw", "posted", "site"]
+    keep = ("page_id", "url", "fetched_at")
+    cols = ["page_id", "fetched_at", "pos", "href", "url", "date_raw", "posted"]
     parts = []
     for s in t.sites():
         if s.shape == "dated_search":
-            d = dated_search_listings(pages, s, kws)
-            parts.append(d.select("page_id", "pos", "href", "url", "date_raw", "posted"))
+            seeds = keyword_seeds(s, kws)
+            res = site_pages(pages, s).join(bounded(seeds.select("url")), "url", "left_semi")
+            d = zipped_pairs(res, DATED_ROWS + "/a/@href", DATED_ROWS + "/span/text()", keep=keep)
+            d = d.withColumn("date_raw", labelled_date_raw("text")).withColumn("posted", parse_day_month_year("date_raw"))
         elif s.shape == "paged_search":
             seeds = keyword_seeds(s, kws).select(F.col("url").alias("_seed"))
             sp = site_pages(pages, s).withColumn("_seed", F.regexp_extract("url", r"^(.*)&page=\d+$", 1))
-            res = sp.join(bounded(seeds), "_seed", "left_semi")
-            z = zipped_pairs(res, PAGED_LINKS, PAGED_DATES, texts_to_values=lambda x: all_matches_in(x, DATE_SLASH))
-            parts.append(z.select("page_id", "pos", "href", "url", F.col("text").alias("date_raw"), F.try_to_date("text", "M/d/yyyy").alias("posted")))
+            res = sp.join(bounded(seeds), "_seed", "left_semi").drop("_seed")
+            d = zipped_pairs(res, PAGED_LINKS, PAGED_DATES, texts_to_values=lambda x: all_matches_in(x, DATE_SLASH), keep=keep)
+            d = d.withColumn("date_raw", F.col("text")).withColumn("posted", F.try_to_date("text", "M/d/yyyy"))
         elif s.shape == "inline_board":
-            b = board_rows(pages, s)
-            parts.append(b.select("page_id", F.col("row_num").alias("pos"), F.lit(None).cast("string").alias("href"), "url", "date_raw", "posted"))
+            d = board_rows(pages, s).select(
+                "page_id", "fetched_at", F.col("row_num").alias("pos"), F.lit(None).cast("string").alias("href"),
+                "url", "date_raw", "posted",
+            )
         elif s.shape == "classifieds":
-            c = classifieds_p_rows(pages, s)
-            parts.append(c.select("page_id", "pos", "href", "url", "date_raw", parse_month_day("date_raw", as_of).alias("posted")))
+            d = classifieds_p_rows(pages, s, keep=keep).withColumn("posted", parse_month_day("date_raw", as_of))
         elif s.shape == "undated_search":
             seeds = keyword_seeds(s, kws)
             res = site_pages(pages, s).join(bounded(seeds.select("url")), "url", "left_semi")
-            h = res.select("page_id", "url", F.posexplode(select_values("html", {"h": UNDATED_LINKS})["h"]).alias("pos", "href"))
-            parts.append(h.select("page_id", (F.col("pos") + 1).cast("int").alias("pos"), "href", "url", F.lit(None).cast("string").alias("date_raw"), F.lit(None).cast("date").alias("posted")))
+            h = res.select(*keep, F.posexplode(select_values("html", {"h": UNDATED_LINKS})["h"]).alias("pos", "href"))
+            d = h.select(
+                *keep, (F.col("pos") + 1).cast("int").alias("pos"), "href",
+                F.lit(None).cast("string").alias("date_raw"), F.lit(None).cast("date").alias("posted"),
+            )
         else:
             continue
-        parts[-1] = parts[-1].withColumn("site", F.lit(s.site_name))
+        parts.append(d.select(*cols).withColumn("site", F.lit(s.site_name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = out.withColumn("url", F.when(F.col("href").isNotNull(), resolve_url(F.col("url"), F.col("href"))).otherwise(F.col("url")))
-    return out.select(*cols).dropDuplicates(["page_id", "pos", "site"])
+    return out.dropDuplicates(["page_id", "pos", "site"])
+
+
+def unified_listings(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One listings table across the board layouts.
+
+    Columns: page_id, pos, href, url (the link resolved against its page; the
+    page itself for board rows), date_raw, posted, site.
+    """
+    rows = _listings_by_layout(Tables(spark, folder), as_of)
+    target = F.when(F.col("href").isNotNull(), resolve_url(F.col("url"), F.col("href"))).otherwise(F.col("url"))
+    return rows.select("page_id", "pos", "href", target.alias("url"), "date_raw", "posted", "site")
+
+
+def posting_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each posting stays listed: per site and posting URL (a result
+    row's resolved link), the first and last fetch of a result page listing
+    it and how many result snapshots list it."""
+    rows = _listings_by_layout(Tables(spark, folder)).where(F.col("href").isNotNull())
+    links = rows.select("site", resolve_url(F.col("url"), F.col("href")).alias("url"), "page_id", "fetched_at").distinct()
+    return links.groupBy("site", "url").agg(
+        F.min("fetched_at").alias("first_listed"),
+        F.max("fetched_at").alias("last_listed"),
+        F.count(F.lit(1)).alias("snapshots"),
+    )
+
+
+def stale_seeds(pages: DataFrame, sites: list, keywords: DataFrame, as_of, max_age_days: int) -> DataFrame:
+    """Keyword search URLs of keyword-only sites with their newest usable fetch,
+    flagged ``stale`` when missing or fetched before ``as_of`` minus the age."""
+    parts = []
+    for s in sites:
+        if s.keyword_only_template:
+            parts.append(keyword_seeds(s, keywords).select(F.lit(s.site_id).cast("bigint").alias("site_id"), "keyword_id", "url"))
+    if not parts:
+        return pages.sparkSession.createDataFrame([], "site_id bigint, keyword_id bigint, url string, last_fetched timestamp, stale boolean")
+    seeds = parts[0]
+    for p in parts[1:]:
+        seeds = seeds.unionByName(p)
+    seeds = bounded(seeds)
+    fetched = usable_pages(pages).join(seeds.select("url"), "url", "left_semi").groupBy("url").agg(
+        F.max("fetched_at").alias("last_fetched")
+    )
+    cutoff = F.to_timestamp(F.date_sub(F.to_date(F.lit(str(as_of))), int(max_age_days)))
+    out = seeds.join(fetched, "url", "left")
+    return out.select(
+        "site_id", "keyword_id", "url", "last_fetched",
+        (F.col("last_fetched").isNull() | (F.col("last_fetched") < cutoff)).alias("stale"),
+    )
+
+
+def stale_seed_pages(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, max_age_days: int = 7) -> DataFrame:
+    """Search URLs to fetch again: missing from the store or older than the allowed age."""
+    t = Tables(spark, folder)
+    return stale_seeds(t.web_pages, t.sites(), t.search_keywords, as_of, max_age_days)

@@ -195,3 +195,60 @@ def test_titles_and_results(spark, tables):
     want = {(p["page_id"], tuple(brute.H.select(brute.H.parse_html(p["html"]), "//title/text()", p["html"])))
             for p in brute.usable_pages(f)}
     assert rows(R.page_title_values(spark, f)) == want
+
+
+def _utc(ts):
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_posting_lifetimes(spark, tables):
+    f = folder(tables)
+    pages = brute.usable_pages(f)
+    kws = brute.keywords(f)
+    seen: dict = {}
+
+    def add(site, page, href):
+        seen.setdefault((site["site_name"], brute.resolve(page["url"], href)), set()).add((page["page_id"], _utc(page["fetched_at"])))
+
+    for s in brute.sites(f):
+        seed = brute.seeds(s, kws) if s["search_template"] and "{site}" not in s["search_template"] else {}
+        for p in pages:
+            if not brute.on_site(p, s):
+                continue
+            root = brute.H.parse_html(p["html"])
+            if s["shape"] == "dated_search" and p["url"] in seed:
+                wrap = '//*[@id="resultswrapper"]/section/div/div/div/div'
+                for h in brute.zipped_last(brute.H.select(root, wrap + "/a/@href", p["html"]), brute.H.select(root, wrap + "/span/text()", p["html"])):
+                    add(s, p, h)
+            elif s["shape"] == "paged_search":
+                m = brute.re.fullmatch(r"(.*)&page=\d+", p["url"])
+                if m and m.group(1) in seed:
+                    main = '//*[@id="main-content"]'
+                    dates = [d for t in brute.H.select(root, main + "/div[2]/div/div/div/footer/span/text()", p["html"]) for d in brute.SLASH.findall(t)]
+                    for h in brute.zipped_last(brute.H.select(root, main + "/div/div/div/h4/a/@href", p["html"]), dates):
+                        add(s, p, h)
+            elif s["shape"] == "undated_search" and p["url"] in seed:
+                for h in brute.H.select(root, '//*[@class="results_title"]/a/@href', p["html"]):
+                    add(s, p, h)
+    for p, i, href, _ in brute.classifieds_p_rows(f):
+        if href is not None:
+            add(brute.site_of(f, "classifieds"), p, href)
+    want = {(site, url, min(t for _, t in v), max(t for _, t in v), len(v)) for (site, url), v in seen.items()}
+    assert rows(R.posting_lifetimes(spark, f)) == want
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_stale_seed_pages(spark, tables):
+    f = folder(tables)
+    pages = brute.usable_pages(f)
+    cutoff = dt.datetime(2024, 1, 8)
+    want = set()
+    for s in brute.sites(f):
+        t = s["search_template"]
+        if t and "{kw}" in t and "{site}" not in t:
+            for url, k in brute.seeds(s, brute.keywords(f)).items():
+                times = [_utc(p["fetched_at"]) for p in pages if p["url"] == url]
+                last = max(times) if times else None
+                want.add((s["site_id"], k, url, last, last is None or last < cutoff))
+    assert rows(R.stale_seed_pages(spark, f)) == want
