@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.urls import host_of
 from gleaner.sources.config import Tables
-from gleaner.sources.pages import usable_pages, validate_pages
+from gleaner.sources.pages import drop_replays, usable_pages, validate_pages
 
 
 def host_status_counts(pages: DataFrame) -> DataFrame:
@@ -120,16 +120,31 @@ def page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_report(Tables(spark, folder).web_pages)
 
 
-def ingest_pages(pages: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+def ingest_pages(pages: DataFrame, out: str) -> DataFrame:
     """Split pages into a clean table (with HTML) and a quarantine with reasons.
 
-    Replays are removed by ``page_id`` before writing, so no page is written
-    twice. Returns the validation report of what was written.
+    One pass writes both, partitioned by ``status``: ``out/status=clean``
+    holds valid pages and ``out/status=quarantine`` the others with their
+    ``reason`` (read them with ``clean_pages``/``quarantined_pages``).
+    Replays are removed by ``page_id`` before writing, without shuffling
+    bodies (see ``drop_replays``), so no page is written twice. Returns the
+    validation report of what was written.
     """
-    checked = validate_pages(pages).dropDuplicates(["page_id"])
-    checked.where("valid").drop("valid", "reason").write.mode("append").parquet(clean_path)
-    checked.where("NOT valid").drop("valid").write.mode("append").parquet(quarantine_path)
-    return checked.select("page_id", "url", "host", "fetched_at", "valid", "reason")
+    checked = validate_pages(drop_replays(pages))
+    status = F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("status", status).drop("valid").write.mode("errorifexists").partitionBy("status").parquet(out)
+    written = pages.sparkSession.read.parquet(out)
+    return written.select(
+        "page_id", "url", "host", "fetched_at", (F.col("status") == "clean").alias("valid"), "reason"
+    )
+
+
+def clean_pages(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).where(F.col("status") == "clean").drop("status", "reason")
+
+
+def quarantined_pages(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).where(F.col("status") == "quarantine").drop("status")
 
 
 # ---------------------------------------------------------------- reference SQL

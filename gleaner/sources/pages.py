@@ -9,6 +9,7 @@ their narrow results rather than shuffling page bodies: deduplicating by
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,9 +51,11 @@ def on_site(pages: DataFrame, domains) -> DataFrame:
     """Pages whose host is one of ``domains`` or a subdomain of one.
 
     ``domains`` is a Python list; the test is a string comparison on the URL,
-    so it runs in the scan stage before any body is parsed.
+    so it runs in the scan stage before any body is parsed. A page store that
+    carries a ``host`` column (for example partitioned by host) is tested on
+    that column, which lets Spark skip whole partitions.
     """
-    host = host_of("url")
+    host = F.lower(F.col("host")) if "host" in pages.columns else host_of("url")
     cond = F.lit(False)
     for d in domains:
         d = d.lower()
@@ -82,3 +85,40 @@ def validate_pages(pages: DataFrame) -> DataFrame:
         .withColumn("reason", ingest_reason())
         .withColumn("valid", F.col("reason").isNull())
     )
+
+
+# The most replayed page ids whose chosen copies are broadcast to every task.
+MAX_REPLAYED_IDS = 2_000_000
+
+
+def drop_replays(pages: DataFrame, max_ids: int = MAX_REPLAYED_IDS) -> DataFrame:
+    """One row per ``page_id`` without shuffling page bodies.
+
+    Replays are exact copies, so any copy may stay. A narrow pass over the
+    ids finds the repeated ones and picks, for each, the copy at the smallest
+    (file, row index) of the scan. When that set is within ``max_ids`` it is
+    broadcast and every row is kept or dropped where it is read; above the
+    bound the rows are deduplicated with a shuffle.
+    """
+    try:
+        located = pages.withColumn(
+            "_loc", F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
+        )
+        located.schema
+    except AnalysisException:
+        # Not a file scan: no file positions to choose a copy by.
+        return pages.dropDuplicates(["page_id"])
+    chosen = (
+        located.groupBy("page_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_loc").alias("_keep"))
+        .where("_n > 1")
+        .select("page_id", "_keep")
+    )
+    repeated = chosen.limit(max_ids + 1).count()
+    if repeated == 0:
+        return pages
+    if repeated > max_ids:
+        return pages.dropDuplicates(["page_id"])
+    flagged = located.join(F.broadcast(chosen), "page_id", "left")
+    kept = flagged.where(F.col("_keep").isNull() | (F.col("_loc") == F.col("_keep")))
+    return kept.drop("_loc", "_keep")

@@ -90,3 +90,21 @@ def test_parquet_ledger_round_trip(spark, scratch):
     assert read_ledger_lines(spark, path, "parquet").count() == before + added
     again = new_addresses_for_ledger(t.web_pages, entries_of(read_ledger_lines(spark, path, "parquet")))
     assert append_to_ledger(again, path, fmt="parquet").count() == 0
+
+
+def test_ingest_writes_each_page_once_without_shuffling_bodies(spark, scratch):
+    from gleaner.plans.page_reports import clean_pages, ingest_pages, ingest_report, quarantined_pages
+    from gleaner.sources.pages import drop_replays, read_pages
+
+    pages = read_pages(spark, os.path.join(folder("odd"), "web_pages.parquet"))
+    kept = drop_replays(pages)
+    assert kept.count() == pages.select("page_id").distinct().count()
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, pages.dropDuplicates(["page_id"]).collect()))
+    out = os.path.join(scratch, "ingested")
+    report = ingest_pages(pages, out)
+    clean, bad = clean_pages(spark, out), quarantined_pages(spark, out)
+    ids = [r.page_id for r in clean.select("page_id").union(bad.select("page_id")).collect()]
+    assert len(ids) == len(set(ids)) == report.count()
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, ingest_report(pages).collect()))
+    assert "html" in clean.columns and "reason" in bad.columns
+    assert bad.where("reason IS NULL").count() == 0
