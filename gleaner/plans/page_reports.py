@@ -8,6 +8,7 @@ landing in one task as raw rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,33 @@ def merge_pages(current: DataFrame, arriving: DataFrame) -> DataFrame:
     )
 
 
+def merge_into_store(spark: SparkSession, store: str, arriving: DataFrame) -> DataFrame:
+    """Merge arriving fetches into the current-pages table stored at ``store``.
+
+    The table keeps one folder per version (``version=N``); a merge reads the
+    newest version, merges, and appends the result as the next version, so a
+    version being read is never rewritten and a failed merge leaves the
+    previous version current. Returns the new current table.
+    """
+    try:
+        versions = spark.read.parquet(store)
+        latest = versions.agg(F.max("version")).first()[0]
+    except AnalysisException:
+        versions, latest = None, None
+    current = versions.where(F.col("version") == latest).drop("version") if latest is not None else empty_current(spark)
+    nxt = 0 if latest is None else latest + 1
+    merged = merge_pages(current, arriving).withColumn("version", F.lit(nxt))
+    merged.write.mode("append").partitionBy("version").parquet(store)
+    return read_store(spark, store)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The newest version of a current-pages table written by ``merge_into_store``."""
+    versions = spark.read.parquet(store)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).drop("version")
+
+
 def empty_current(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "url string, page_id bigint, fetched_at timestamp, html string")
 
