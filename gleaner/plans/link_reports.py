@@ -97,8 +97,13 @@ def broken_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     return broken_targets(Tables(spark, folder).web_pages)
 
 
-def offsite_links(pages: DataFrame, sites: DataFrame) -> DataFrame:
-    """Links on a site's own pages to hosts outside its allowed domains, per target host."""
+def offsite_links(pages: DataFrame, sites: DataFrame, domains=None) -> DataFrame:
+    """Links on a site's own pages to hosts outside its allowed domains, per target host.
+
+    ``domains`` (every site's domains) narrows the pages to parse in the scan.
+    """
+    if domains:
+        pages = on_site(pages, domains)
     links = links_of(pages).withColumn("page_host", host_of("url"))
     links = _with_sites(links, "page_host", sites)
     links = links.withColumn("target_host", host_of(resolve_url(F.col("url"), F.col("href"))))
@@ -110,7 +115,8 @@ def offsite_links(pages: DataFrame, sites: DataFrame) -> DataFrame:
 
 def offsite_links_report(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return offsite_links(t.web_pages, sites_frame(spark, t.sites()))
+    domains = [d for s in t.sites() for d in s.allowed_domains]
+    return offsite_links(t.web_pages, sites_frame(spark, t.sites()), domains)
 
 
 def allowed_rule_links(pages: DataFrame, site: Site) -> DataFrame:
