@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gleaner.plans.contacts import classifieds, dated_search, inline_board, paged_search, undated_search
 from gleaner.sources.config import Site, Tables
-from gleaner.sources.ledger import entries_of
+from gleaner.sources.ledger import append_to_ledger, entries_of, read_ledger_lines
 
 DEFAULT_AS_OF = "2024-01-15"
 CONTACT_SHAPES = ("dated_search", "paged_search", "inline_board", "classifieds", "undated_search")
@@ -76,13 +76,15 @@ def undated_search_contacts(spark: SparkSession, folder: str, site_name=None) ->
     return _job(spark, folder, "undated_search", site_name, None).select("email", "source_url")
 
 
-def harvest(tables: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+def harvest(tables: Tables, as_of=DEFAULT_AS_OF, entries: DataFrame | None = None) -> DataFrame:
     """All contact jobs for one day against the ledger as it was before the run.
 
     One row per address: the name of the smallest site id whose job found it
-    and how many sites found it.
+    and how many sites found it. ``entries`` defaults to the folder's
+    ``contact_ledger`` table.
     """
-    entries = entries_of(tables.contact_ledger)
+    if entries is None:
+        entries = entries_of(tables.contact_ledger)
     parts = []
     for site in tables.sites():
         if site.shape in CONTACT_SHAPES:
@@ -117,3 +119,12 @@ def site_contacts_by_config(spark: SparkSession, folder: str, site_id: int = 1,
     if site.shape not in CONTACT_SHAPES:
         return spark.createDataFrame([], "email string")
     return run_site_job(t, site, entries_of(t.contact_ledger), as_of).select("email")
+
+
+def harvest_into_ledger(spark: SparkSession, folder: str, ledger: str, as_of=DEFAULT_AS_OF, fmt: str = "text") -> DataFrame:
+    """The daily run against a ledger on storage: the ledger is read once,
+    before all jobs, and every address they return is appended once."""
+    entries = entries_of(read_ledger_lines(spark, ledger, fmt))
+    found = harvest(Tables(spark, folder), as_of, entries)
+    appended = append_to_ledger(found, ledger, fmt=fmt)
+    return appended

@@ -108,3 +108,14 @@ def test_ingest_writes_each_page_once_without_shuffling_bodies(spark, scratch):
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, ingest_report(pages).collect()))
     assert "html" in clean.columns and "reason" in bad.columns
     assert bad.where("reason IS NULL").count() == 0
+
+
+def test_daily_harvest_appends_once(spark, scratch):
+    path = os.path.join(scratch, "ledger")
+    seed_ledger(spark, "sf0.01", path)
+    before = read_ledger_lines(spark, path).count()
+    first = J.harvest_into_ledger(spark, folder("sf0.01"), path)
+    emails = [r.email for r in first.collect()]
+    assert emails and len(emails) == len(set(emails))
+    assert read_ledger_lines(spark, path).count() == before + len(emails)
+    assert J.harvest_into_ledger(spark, folder("sf0.01"), path).count() == 0
