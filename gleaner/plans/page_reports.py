@@ -175,7 +175,7 @@ def quarantined_pages(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).where(F.col("status") == "quarantine").drop("status")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # DuckDB statements over the tables registered as views under their names.
 
 _HOST_SQL = (

@@ -181,7 +181,7 @@ def stream_host_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest_counts(spark, f"{work}/out")
 
 
-# Reference SQL (DuckDB, tables as views): the final counts of the host stream.
+# Equivalent SQL (DuckDB, tables as views): the final counts of the host stream.
 STREAM_HOST_PAGE_COUNTS_SQL = """SELECT
   nullif(lower(regexp_extract(regexp_extract(url, '^[^:/?#]+://([^/?#]*)', 1),
     '^(?:[^@]*@)?(\\[[^\\]]*\\]|[^:]*)', 1)), '') AS host,
