@@ -44,36 +44,43 @@ def run_site_job(tables: Tables, site: Site, entries: DataFrame, as_of=DEFAULT_A
     raise ValueError(f"site {site.site_name!r} has no contact job (layout {site.shape!r})")
 
 
-def _job(spark, folder, shape, site_name, as_of, days_back=0):
+def ledger_entries_for(tables: Tables, ledger: str | None = None) -> DataFrame:
+    """Entries of the ledger at ``ledger`` (text), or of the folder's ``contact_ledger`` table."""
+    if ledger is None:
+        return entries_of(tables.contact_ledger)
+    return entries_of(read_ledger_lines(tables.spark, ledger))
+
+
+def _job(spark, folder, shape, site_name, as_of, days_back=0, ledger=None):
     t = Tables(spark, folder)
-    return run_site_job(t, pick_site(t, shape, site_name), entries_of(t.contact_ledger), as_of, days_back)
+    return run_site_job(t, pick_site(t, shape, site_name), ledger_entries_for(t, ledger), as_of, days_back)
 
 
-def dated_search_contacts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, site_name=None) -> DataFrame:
+def dated_search_contacts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, site_name=None, ledger=None) -> DataFrame:
     """New addresses on keyword-search postings of the target day: (email, source_url)."""
-    return _job(spark, folder, "dated_search", site_name, as_of).select("email", "source_url")
+    return _job(spark, folder, "dated_search", site_name, as_of, ledger=ledger).select("email", "source_url")
 
 
-def paged_search_contacts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, site_name=None) -> DataFrame:
+def paged_search_contacts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, site_name=None, ledger=None) -> DataFrame:
     """New, unblocked addresses on target-day postings of numbered result pages."""
-    return _job(spark, folder, "paged_search", site_name, as_of).select("email", "source_url")
+    return _job(spark, folder, "paged_search", site_name, as_of, ledger=ledger).select("email", "source_url")
 
 
 def inline_board_contacts(
-    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days_back: int = 0, site_name=None
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days_back: int = 0, site_name=None, ledger=None
 ) -> DataFrame:
     """New addresses in the first board rows dated the target day: (email, first_page_id)."""
-    return _job(spark, folder, "inline_board", site_name, as_of, days_back).select("email", "first_page_id")
+    return _job(spark, folder, "inline_board", site_name, as_of, days_back, ledger).select("email", "first_page_id")
 
 
-def classifieds_reply_contacts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, site_name=None) -> DataFrame:
+def classifieds_reply_contacts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, site_name=None, ledger=None) -> DataFrame:
     """New reply addresses of target-day postings over all regions and keywords."""
-    return _job(spark, folder, "classifieds", site_name, as_of).select("email")
+    return _job(spark, folder, "classifieds", site_name, as_of, ledger=ledger).select("email")
 
 
-def undated_search_contacts(spark: SparkSession, folder: str, site_name=None) -> DataFrame:
+def undated_search_contacts(spark: SparkSession, folder: str, site_name=None, ledger=None) -> DataFrame:
     """New addresses on every keyword-search hit, with no date filter."""
-    return _job(spark, folder, "undated_search", site_name, None).select("email", "source_url")
+    return _job(spark, folder, "undated_search", site_name, None, ledger=ledger).select("email", "source_url")
 
 
 def harvest(tables: Tables, as_of=DEFAULT_AS_OF, entries: DataFrame | None = None) -> DataFrame:
@@ -101,12 +108,15 @@ def harvest(tables: Tables, as_of=DEFAULT_AS_OF, entries: DataFrame | None = Non
     )
 
 
-def daily_contact_harvest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def daily_contact_harvest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, ledger=None) -> DataFrame:
     """The daily run of every contact job: (email, site_name, sites)."""
-    return harvest(Tables(spark, folder), as_of)
+    t = Tables(spark, folder)
+    return harvest(t, as_of, ledger_entries_for(t, ledger))
 
 
-def site_contacts_by_config(spark: SparkSession, folder: str, site_id: int = 1, as_of=DEFAULT_AS_OF) -> DataFrame:
+def site_contacts_by_config(
+    spark: SparkSession, folder: str, site_id: int = 1, as_of=DEFAULT_AS_OF, ledger=None
+) -> DataFrame:
     """Run the contact job named by one site's layout; no rows for other layouts.
 
     An unknown site id raises ``KeyError`` before anything runs.
@@ -118,7 +128,7 @@ def site_contacts_by_config(spark: SparkSession, folder: str, site_id: int = 1,
     site = sites[site_id]
     if site.shape not in CONTACT_SHAPES:
         return spark.createDataFrame([], "email string")
-    return run_site_job(t, site, entries_of(t.contact_ledger), as_of).select("email")
+    return run_site_job(t, site, ledger_entries_for(t, ledger), as_of).select("email")
 
 
 def harvest_into_ledger(spark: SparkSession, folder: str, ledger: str, as_of=DEFAULT_AS_OF, fmt: str = "text") -> DataFrame:
