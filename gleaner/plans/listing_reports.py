@@ -20,7 +20,7 @@ from gleaner.functions.dates import (
     parse_month_day,
     target_day,
 )
-from gleaner.functions.patterns import DATE_SLASH
+from gleaner.functions.patterns import DATE_SLASH, EMAIL_FULL
 from gleaner.functions.select import select_page, select_values
 from gleaner.functions.urls import (
     fill_template,
@@ -575,3 +575,32 @@ def stale_seed_pages(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, max_
     """Search URLs to fetch again: missing from the store or older than the allowed age."""
     t = Tables(spark, folder)
     return stale_seeds(t.web_pages, t.sites(), t.search_keywords, as_of, max_age_days)
+
+
+def shared_contacts(pages: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per site and address: on how many distinct postings it appears and what
+    share of the site's stored postings that is.
+
+    Postings are the resolved links of listing rows that have a usable stored
+    page. Addresses are matched in the JVM on the posting pages; everything
+    after the match is narrow, and counts are partial aggregations, so one
+    agency address on a large share of postings is not gathered in one task.
+    """
+    postings = listings.where(F.col("href").isNotNull()).select(
+        "site", resolve_url(F.col("url"), F.col("href")).alias("url")
+    ).distinct()
+    stored = usable_pages(pages).select(
+        "url", F.explode_outer(F.regexp_extract_all("html", F.lit(EMAIL_FULL), 1)).alias("email")
+    )
+    found = postings.join(stored, "url", "inner").distinct()
+    totals = found.groupBy("site").agg(F.countDistinct("url").alias("_all"))
+    per = found.where(F.col("email").isNotNull()).groupBy("site", "email").agg(F.countDistinct("url").alias("postings"))
+    return per.join(totals, "site").select(
+        F.col("site").alias("site_name"), "email", "postings", (F.col("postings") / F.col("_all")).alias("share")
+    )
+
+
+def shared_contact_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that appear on many postings of a site (agency inboxes), with their share."""
+    t = Tables(spark, folder)
+    return shared_contacts(t.web_pages, _listings_by_layout(t))

@@ -252,3 +252,38 @@ def test_stale_seed_pages(spark, tables):
                 last = max(times) if times else None
                 want.add((s["site_id"], k, url, last, last is None or last < cutoff))
     assert rows(R.stale_seed_pages(spark, f)) == want
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_unified_listings_cover_every_layout(spark, tables):
+    f = folder(tables)
+    got = R.unified_listings(spark, f)
+    assert got.columns == ["page_id", "pos", "href", "url", "date_raw", "posted", "site"]
+    sites = {r.site for r in got.select("site").distinct().collect()}
+    assert sites == {s["site_name"] for s in brute.sites(f) if s["shape"] != "directory"}
+    assert got.groupBy("page_id", "pos", "site").count().where("count > 1").count() == 0
+    zipped = brute.zipped_listings(f)
+    dated = brute.site_of(f, "dated_search")["site_name"]
+    assert {(r.page_id, r.href, r.pos, r.date_raw) for r in got.where(got.site == dated).collect()} == zipped
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_shared_contact_postings(spark, tables):
+    f = folder(tables)
+    pages = brute.usable_pages(f)
+    by_url: dict = {}
+    for p in pages:
+        by_url.setdefault(p["url"], set()).update(brute.re.findall(r"([A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", p["html"]))
+    listed = {(r.site, r.url) for r in R.unified_listings(spark, f).where("href IS NOT NULL").collect()}
+    postings: dict = {}
+    for site, url in listed:
+        if url in by_url:
+            postings.setdefault(site, {})[url] = by_url[url]
+    want = set()
+    for site, urls in postings.items():
+        counts: dict = {}
+        for u, emails in urls.items():
+            for e in emails:
+                counts[e] = counts.get(e, 0) + 1
+        want.update((site, e, n, round(n / len(urls), 9)) for e, n in counts.items())
+    assert rows(R.shared_contact_postings(spark, f)) == want
