@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,9 +22,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` so later reads never recompute it."""
+    """Eagerly checkpoint ``df`` so later reads never recompute it.
+
+    A reliable checkpoint computes its input once to count it and again to
+    write the files; persisting for the duration of the checkpoint makes the
+    second pass read the first one's blocks instead of recomputing them.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
