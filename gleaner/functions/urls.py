@@ -82,8 +82,24 @@ def _remove_dot_segments(path: Column) -> Column:
 
 
 def resolve_url(base, ref) -> Column:
-    """Resolve ``ref`` against ``base`` (RFC 3986 5.2.2) without the fragment."""
+    """Resolve ``ref`` against ``base`` (RFC 3986 5.2.2) without the fragment.
+
+    Most links are absolute or root-relative without dot segments; those take
+    a short path of two string operations, and only the rest go through the
+    full algorithm (``CASE`` evaluates one branch per row).
+    """
     base, ref = _col(base), _col(ref)
+    no_fragment = F.regexp_extract(ref, r"^([^#]*)", 1)
+    origin = F.regexp_extract(base, r"^([^:/?#]+://[^/?#]*)", 1)
+    plain = ~F.regexp_extract(no_fragment, _PATH, 1).rlike(_DOT_SEGMENT)
+    return (
+        F.when(ref.rlike(_HAS_SCHEME) & plain, no_fragment)
+        .when(ref.startswith("/") & ~ref.startswith("//") & (origin != "") & plain, F.concat(origin, no_fragment))
+        .otherwise(_resolve_full(base, ref))
+    )
+
+
+def _resolve_full(base: Column, ref: Column) -> Column:
     r_has_scheme = ref.rlike(_HAS_SCHEME)
     r_has_auth = ref.rlike(_HAS_AUTHORITY)
     r_has_query = ref.rlike(_HAS_QUERY)
