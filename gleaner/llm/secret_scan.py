@@ -147,9 +147,12 @@ def listed(spans: str) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: how many of each fixed kind, and where all of them are."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k, _, _ in KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.sha2(listed("base"), 256).alias("base_sha256")
-    return find_secrets(docs, log_ratios(docs)).select("doc.doc_id", *counts, base, listed("spans").alias("spans"))
+    return find_secrets(docs, log_ratios(docs)).select("doc.doc_id", *(count(k) for k, _, _ in KINDS), base, listed("spans").alias("spans"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
