@@ -32,8 +32,9 @@ MARGINS = ("source", "lang", "topic")
 SHARE = 0.8
 POWER = 0.7
 
-TOLERANCE = 0.001
-MOST_ROUNDS = 50
+#: Fitting ends when a round moves less than this share of the tokens.
+TOLERANCE = 0.005
+MOST_ROUNDS = 12
 
 
 def word_vectors(docs: DataFrame) -> DataFrame:

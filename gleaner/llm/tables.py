@@ -11,8 +11,21 @@ from gleaner.sources.checkpoint import checkpoint_root
 from gleaner.sources.package import ship_package
 
 
+#: Rows sent to a Python worker at once. They hold whole texts, of which a worker
+#: and the Arrow buffers of its executor must hold a batch.
+BATCH_ROWS = 2000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to ``BATCH_ROWS`` where it is larger."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ship_package(spark)
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -36,5 +49,6 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     computing ``df`` again.
     """
     path = new_folder(df.sparkSession, name)
+    use_small_batches(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 Both supported tokenizers split text at white space before they merge, so the
 ids of a text are those of its pieces in order. A worker keeps the ids of the
-pieces it has met, up to ``KEPT_PIECES``, and encodes only new ones.
+pieces it has met lately, twice ``KEPT_PIECES`` at most, and encodes only others.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import re
 
 import numpy as np
 
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 400_000
 
 #: Ids are stored as little-endian unsigned 32-bit numbers.
 ID = np.dtype("<u4")
@@ -37,6 +37,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_space = keeps_space
         self.known: dict[str | bytes, bytes] = {}
+        self.older: dict[str | bytes, bytes] = {}
 
     def pieces(self, text: bytes) -> list:
         if not self.keeps_space:
@@ -49,14 +50,42 @@ class PieceEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as bytes."""
-        split = [self.pieces(x) for x in texts]
         if len(self.known) > KEPT_PIECES:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
+            self.older, self.known = self.known, {}
+        split = [self.pieces(x) for x in texts]
+        rows = [list(map(self.known.get, x)) for x in split]
+        open_rows = [k for k, row in enumerate(rows) if None in row]
+        self.learn({x for k in open_rows for x, ids in zip(split[k], rows[k], strict=True) if ids is None})
+        for k in open_rows:
+            rows[k] = map(self.known.__getitem__, split[k])
+        return [b"".join(row) for row in rows]
+
+    def learn(self, pieces: set) -> None:
+        """Encode new pieces, without the full stop or comma after a word.
+
+        The tokenizers part such a sign from the word before they merge, and
+        most words that it follows occur without it too.
+        """
+        for x in pieces & self.older.keys():
+            self.known[x] = self.older[x]
+        stems = {x: self.stem(x) for x in pieces - self.older.keys()}
+        new = list(set(stems.values()) - self.known.keys())
         plain = [x if self.keeps_space else x.decode() for x in new]
         encoded = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
         self.known.update((x, np.array(e.ids, ID).tobytes()) for x, e in zip(new, encoded, strict=True))
-        return [b"".join(map(self.known.__getitem__, x)) for x in split]
+        signs = {x: np.array(self.tokenizer.encode(x, add_special_tokens=False).ids, ID).tobytes() for x in ".,"}
+        for x, stem in stems.items():
+            if len(stem) < len(x):
+                self.known[x] = self.known[stem] + signs[x[-1:] if self.keeps_space else x[-1:].decode()]
+            elif x != stem:
+                self.known[x] = self.known[stem]
+
+    def stem(self, piece: str | bytes) -> str | bytes:
+        """The piece without a sign that ends it; in lower case if the tokenizer ignores case."""
+        end = piece[-1:]
+        if end in (".", ",", b".", b",") and piece[-2:-1].isalpha():
+            piece = piece[:-1]
+        return piece if self.keeps_space or b"<|" in piece else piece.lower()
 
 
 def encoder(path: str, keeps_space: bool) -> PieceEncoder:
