@@ -15,9 +15,11 @@ import hashlib
 import zlib
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gleaner.llm.tables import new_folder, read_table, stored
 
@@ -211,6 +213,12 @@ def reassemble(records: DataFrame) -> DataFrame:
     return whole.mapInArrow(run, "page_id long, type string, refers_to long, digest string, payload binary")
 
 
+@F.pandas_udf(StringType())
+def base32(digests: pd.Series) -> pd.Series:
+    """Upper-case base32 of hexadecimal digests."""
+    return digests.map(lambda x: x and base64.b32encode(bytes.fromhex(x)).decode())
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back and report what they hold.
 
@@ -232,15 +240,3 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     originals = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
     revisits = found.filter("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
     return responses.unionByName(revisits.join(originals.dropDuplicates(["refers_to"]), "refers_to"))
-
-
-def base32(digest: Column) -> Column:
-    """Upper-case base32 of a hexadecimal SHA-1: each 5 bits are a letter or digit."""
-    bits = F.concat(*(F.lpad(F.conv(F.substring(digest, i, 5), 16, 2), 20, "0") for i in range(1, 41, 5)))
-    alphabet = F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
-
-    def letter(i: Column) -> Column:
-        value = F.conv(F.substr(bits, i * 5 + 1, F.lit(5)), 2, 10).cast("int")
-        return F.substr(alphabet, value + 1, F.lit(1))
-
-    return F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(31)), letter))
