@@ -174,6 +174,12 @@ class _TreeBuilder(HTMLParser):
     def unknown_decl(self, data):
         self.text_open = False
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...>`` as a comment, whatever it holds."""
+        self.text_open = False
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
 
 def parse_html(source: str) -> Element:
     """Parse ``source`` into a tree; never raises on malformed markup."""

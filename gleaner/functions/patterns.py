@@ -14,6 +14,19 @@ EMAIL_NARROW = r"(\w+@[a-zA-Z_]+?\.[a-zA-Z]{2,6})"
 EMAIL_DIGITS = r"(\w+@[a-zA-Z0-9_]+?\.[a-zA-Z]{2,6})"
 EMAIL_FULL = r"([A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
 
+
+
+def linear(address: str) -> str:
+    """An address pattern with the same matches that reads a page in one pass.
+
+    A name is tried only from the start of a run of its characters, or from
+    where the last match ended, and never shortened. So a page with a very long
+    unbroken run costs no more than others.
+    """
+    name, rest = address[1:].split("+@", 1)
+    return rf"(?:(?<!{name})|\G)({name}++@{rest}"
+
+
 # Date patterns: the token after a "Label: " prefix, a slash date
 # (month/day/year, padding optional) and an ISO date.
 DATE_LABELLED = r"\w+:\D([A-Za-z0-9-]+)"

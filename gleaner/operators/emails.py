@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.functions.patterns import EMAIL_FULL
+from gleaner.functions.patterns import EMAIL_FULL, linear
 
 
 def first_email(pages: DataFrame, pattern: str = EMAIL_FULL, keep=("page_id", "url"), dedup: bool = True) -> DataFrame:
@@ -20,7 +20,7 @@ def first_email(pages: DataFrame, pattern: str = EMAIL_FULL, keep=("page_id", "u
     ``dedup=False`` keeps replayed pages' repeated rows, for callers that only
     aggregate or semi-join the result and so need no extra shuffle.
     """
-    email = F.nullif(F.regexp_extract("html", pattern, 1), F.lit(""))
+    email = F.nullif(F.regexp_extract("html", linear(pattern), 1), F.lit(""))
     found = pages.select(*keep, email.alias("email")).where(F.col("email").isNotNull())
     return found.dropDuplicates(["page_id"]) if dedup else found
 
@@ -28,7 +28,7 @@ def first_email(pages: DataFrame, pattern: str = EMAIL_FULL, keep=("page_id", "u
 def all_emails(pages: DataFrame, pattern: str = EMAIL_FULL, keep=("page_id", "url"), dedup: bool = True) -> DataFrame:
     """Every non-overlapping address in each page's source, ``pos`` from 1."""
     found = pages.select(
-        *keep, F.posexplode(F.regexp_extract_all("html", F.lit(pattern), 1)).alias("pos", "email")
+        *keep, F.posexplode(F.regexp_extract_all("html", F.lit(linear(pattern)), 1)).alias("pos", "email")
     ).withColumn("pos", (F.col("pos") + 1).cast("int"))
     return found.dropDuplicates(["page_id", "pos"]) if dedup else found
 
@@ -46,7 +46,7 @@ def distinct_addresses(pages: DataFrame, pattern: str = EMAIL_FULL) -> DataFrame
     one row per address per task.
     """
     return (
-        pages.select(F.explode(F.regexp_extract_all("html", F.lit(pattern), 1)).alias("email"))
+        pages.select(F.explode(F.regexp_extract_all("html", F.lit(linear(pattern)), 1)).alias("email"))
         .distinct()
     )
 

@@ -32,7 +32,7 @@ from gleaner.functions.dates import (
     parse_month_day_year,
     target_day,
 )
-from gleaner.functions.patterns import DATE_ISO, DATE_SLASH, EMAIL_DIGITS, EMAIL_NARROW
+from gleaner.functions.patterns import DATE_ISO, DATE_SLASH, EMAIL_DIGITS, EMAIL_NARROW, linear
 from gleaner.functions.select import select_page, select_values
 from gleaner.functions.urls import fill_template, form_encode, host_of, last_segment_id, resolve_url, within_domains
 from gleaner.operators.emails import all_emails, drop_blocked, first_email
@@ -168,7 +168,7 @@ def board_rows(pages: DataFrame, site: Site, keep=("page_id", "url", "fetched_at
     return (
         rows.withColumn("date_raw", first_match_in("dates", DATE_SLASH))
         .withColumn("posted", parse_month_day_year("date_raw"))
-        .withColumn("emails", all_matches_in("texts", EMAIL_DIGITS))
+        .withColumn("emails", all_matches_in("texts", linear(EMAIL_DIGITS)))
     )
 
 

@@ -147,7 +147,7 @@ def site_entry_urls(spark: SparkSession, sites: list, keywords: DataFrame) -> Da
     return entries.distinct()
 
 
-def reach(pages: DataFrame, sites: list, keywords: DataFrame, max_depth: int = 1000) -> DataFrame:
+def reach(pages: DataFrame, sites: list, keywords: DataFrame) -> DataFrame:
     """Breadth-first reach of each site's crawl over stored pages and allowed links.
 
     Each level is one join of the newly reached URLs with the link edges; the
@@ -162,7 +162,7 @@ def reach(pages: DataFrame, sites: list, keywords: DataFrame, max_depth: int = 1
     reached = cut_lineage(site_entry_urls(spark, sites, keywords).withColumn("depth", F.lit(0)))
     current = reached
     depth = 0
-    while depth < max_depth:
+    while True:
         nxt = (
             current.select("site_id", F.col("url").alias("src"))
             .join(edges, ["site_id", "src"], "inner")

@@ -20,7 +20,7 @@ from gleaner.functions.dates import (
     parse_month_day,
     target_day,
 )
-from gleaner.functions.patterns import DATE_SLASH, EMAIL_FULL
+from gleaner.functions.patterns import DATE_SLASH, EMAIL_FULL, linear
 from gleaner.functions.select import select_page, select_values
 from gleaner.functions.urls import (
     fill_template,
@@ -590,7 +590,7 @@ def shared_contacts(pages: DataFrame, listings: DataFrame) -> DataFrame:
         "site", resolve_url(F.col("url"), F.col("href")).alias("url")
     ).distinct()
     stored = usable_pages(pages).select(
-        "url", F.explode_outer(F.regexp_extract_all("html", F.lit(EMAIL_FULL), 1)).alias("email")
+        "url", F.explode_outer(F.regexp_extract_all("html", F.lit(linear(EMAIL_FULL)), 1)).alias("email")
     )
     found = postings.join(stored, "url", "inner").distinct()
     totals = found.groupBy("site").agg(F.countDistinct("url").alias("_all"))

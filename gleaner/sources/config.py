@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleaner.sources.ledger import read_ledger_lines
+from gleaner.sources.package import ship_package
 from gleaner.sources.pages import read_pages
 
 # The most configuration rows a job is willing to read on the driver.
@@ -44,6 +46,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        ship_package(spark)
         self._sites: list[Site] | None = None
 
     def path(self, name: str) -> str:
@@ -58,7 +61,8 @@ class Tables:
 
     @property
     def contact_ledger(self) -> DataFrame:
-        return self.table("contact_ledger")
+        """Raw ledger lines; none where no ledger has been written yet."""
+        return read_ledger_lines(self.spark, self.path("contact_ledger"), "parquet")
 
     @property
     def job_sites(self) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gleaner.functions.dates import as_date
-from gleaner.functions.patterns import EMAIL_FULL
+from gleaner.functions.patterns import EMAIL_FULL, linear
 from gleaner.functions.urls import host_of
 from gleaner.plans.contacts import board_rows
 from gleaner.sources.checkpoint import ensure_checkpoint_root
@@ -27,11 +27,9 @@ from gleaner.sources.ledger import drop_known, entries_of
 from gleaner.sources.pages import PAGE_SCHEMA, is_usable, validate_pages
 
 
-def page_stream(spark: SparkSession, folder: str, file_pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def page_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stored pages arriving as Parquet files under ``folder``."""
     reader = spark.readStream.schema(PAGE_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -47,7 +45,7 @@ def _run(query_writer, available_now: bool = True):
 def new_contacts_stream(pages: DataFrame, entries: DataFrame) -> DataFrame:
     """Each address not in the ledger, once, as usable pages arrive."""
     found = pages.where(is_usable()).select(
-        F.explode(F.regexp_extract_all("html", F.lit(EMAIL_FULL), 1)).alias("email")
+        F.explode(F.regexp_extract_all("html", F.lit(linear(EMAIL_FULL)), 1)).alias("email")
     )
     return drop_known(found.dropDuplicates(["email"]), entries)
 
@@ -143,7 +141,8 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def _pages_of(spark: SparkSession, folder: str) -> DataFrame:
-    return page_stream(spark, folder, file_pattern="web_pages.parquet")
+    # As a pattern, the path may name one file or a folder of part files.
+    return page_stream(spark, f"{folder}/[w]eb_pages.parquet")
 
 
 def stream_new_contacts(spark: SparkSession, folder: str) -> DataFrame:
