@@ -4,10 +4,9 @@
     python -m gleaner run dated_search_contacts --tables /data/crawl --out /data/out/dated \\
         [--format parquet|json|csv] [--as-of 2024-01-15] [--ledger /data/ledger]
 
-With ``--ledger`` a contact job checks its addresses against that ledger and
-appends the new ones to it, so a second run on the same input appends
-nothing. Jobs that take ``as_of`` get
-``--as-of``.
+With ``--ledger`` a contact job checks its addresses against that ledger,
+writes its result and then appends the new addresses, so a second run on the
+same input appends nothing. Jobs that take ``as_of`` get ``--as-of``.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from gleaner.plans import contact_jobs, contact_reports, link_reports, listing_reports, page_reports
+from gleaner.sources.checkpoint import cut_lineage
 from gleaner.sources.ledger import append_to_ledger
 from gleaner.streaming import jobs as streaming
 
@@ -56,14 +56,18 @@ def main(argv=None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}")
     fn = registry[args.job]
+    if args.ledger and "ledger" not in inspect.signature(fn).parameters:
+        parser.error(f"{args.job} takes no ledger")
     spark = SparkSession.builder.appName(f"gleaner-{args.job}").getOrCreate()
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of
-    if args.ledger and "ledger" in inspect.signature(fn).parameters:
+    if args.ledger:
         kwargs["ledger"] = args.ledger
     result = fn(spark, args.tables, **kwargs)
     if args.ledger:
-        result = append_to_ledger(result, args.ledger)
+        result = cut_lineage(result)
     result.write.mode("errorifexists").format(args.format).save(args.out)
+    if args.ledger:
+        append_to_ledger(result, args.ledger)
     return 0

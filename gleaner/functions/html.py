@@ -10,8 +10,9 @@ Tree building follows what browsers and HTML libraries do in the common
 cases: void elements have no children, a new block element closes an open
 ``<p>``, a new ``<li>``/``<dt>``/``<dd>``/``<tr>``/``<td>``/``<option>`` closes
 the previous sibling of its kind, an end tag closes everything opened after
-its start tag, a stray end tag is ignored, and ``script``/``style`` content is
-text. Entities are decoded in text and attribute values. Comments split text
+its start tag, a stray end tag is ignored (a stray ``</p>`` makes an empty
+``p``), and ``script``, ``style``, ``title`` and ``textarea`` hold only text.
+Entities are decoded in text and attribute values. Comments split text
 nodes but are not selectable.
 
 Paths: steps joined by ``/`` (child) or ``//`` (descendant), each a tag name
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 
 # Elements that never have content.
@@ -48,6 +50,8 @@ SIBLING_CLOSE = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select", "datalist"}),
 }
+# Elements that hold text and entities but no markup.
+TEXT_ONLY = frozenset({"title", "textarea"})
 # Elements that stop a <p> from being closed by a start tag further in.
 P_SCOPE = frozenset("button table td th caption html object applet marquee".split())
 
@@ -73,6 +77,9 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
+    # Newer parsers read these elements as text themselves; here it is done below.
+    RCDATA_CONTENT_ELEMENTS = ()
+
     def __init__(self, source: str):
         super().__init__(convert_charrefs=True)
         self.source = source
@@ -82,6 +89,8 @@ class _TreeBuilder(HTMLParser):
         self.counter = 0
         self.root = Element("#document", {}, 0, 0)
         self.stack = [self.root]
+        self.open_at: dict = {}  # tag -> stack positions of its open elements
+        self.never_closed: set = set()
         self.text_open = False
 
     def _offset(self) -> int:
@@ -94,6 +103,7 @@ class _TreeBuilder(HTMLParser):
 
     def _close_top(self, at: int):
         el = self.stack.pop()
+        self.open_at[el.tag].pop()
         el.end = at
 
     def _close_through(self, index: int, at: int):
@@ -101,13 +111,11 @@ class _TreeBuilder(HTMLParser):
             self._close_top(at)
 
     def _find_open(self, tags, boundary=frozenset()) -> int:
-        for i in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[i].tag
-            if tag in tags:
-                return i
-            if tag in boundary:
-                return -1
-        return -1
+        found = self._innermost(tags)
+        return found if found > self._innermost(boundary) else -1
+
+    def _innermost(self, tags) -> int:
+        return max((self.open_at[t][-1] for t in tags if self.open_at.get(t)), default=-1)
 
     def handle_starttag(self, tag, attrs):
         self._start(tag, attrs, self_closing=False)
@@ -133,28 +141,42 @@ class _TreeBuilder(HTMLParser):
         el = Element(tag, values, self._next(), at)
         self.stack[-1].children.append(el)
         self.text_open = False
-        raw = self.get_starttag_text() or ""
         if tag in VOID or self_closing:
-            el.end = at + len(raw)
+            el.end = at + len(self.get_starttag_text() or "")
         else:
+            self.open_at.setdefault(tag, []).append(len(self.stack))
             self.stack.append(el)
+            if tag in TEXT_ONLY and self._closes_later(tag, at):
+                self.set_cdata_mode(tag)
+
+    def _closes_later(self, tag, at) -> bool:
+        if tag not in self.never_closed and not re.compile(rf"</{tag}\s*>", re.I).search(self.source, at):
+            self.never_closed.add(tag)
+        return tag not in self.never_closed
 
     def handle_endtag(self, tag):
         at = self._offset()
         close = self.source.find(">", at)
         end = len(self.source) if close < 0 else close + 1
-        self.text_open = False
         if tag == "br":
             self._start("br", [], self_closing=True)
             return
-        i = self._find_open({tag})
+        i = self._find_open({tag}, P_SCOPE if tag == "p" else frozenset())
+        if i < 0 and tag == "p":
+            empty = Element("p", {}, self._next(), at)
+            empty.end = end
+            self.stack[-1].children.append(empty)
+            self.text_open = False
         if i > 0:
+            self.text_open = False
             self._close_through(i + 1, at)
             self._close_top(end)
 
     def handle_data(self, data):
         if not data:
             return
+        if self.cdata_elem in TEXT_ONLY:
+            data = unescape(data)
         parent = self.stack[-1]
         if self.text_open and parent.children and isinstance(parent.children[-1], Text):
             parent.children[-1].value += data

@@ -61,7 +61,7 @@ def aligned_rows(
     keep=("page_id", "url"),
 ) -> DataFrame:
     """One row per ``container/row_tag[i]``: ``row_num`` i, one array per field
-    and ``markup`` (the row element's source). Rows past ``limit`` are not read."""
+    and ``digest`` (SHA-256 of the row element's source). Rows past ``limit`` are not read."""
     sel = pages.select(*keep, select_rows("html", container, row_tag, fields, limit).alias("_rows"))
     exploded = sel.select(*keep, F.posexplode_outer("_rows").alias("pos", "row")).where(
         F.col("pos").isNotNull()
@@ -70,7 +70,7 @@ def aligned_rows(
         *keep,
         (F.col("pos") + 1).cast("int").alias("row_num"),
         *[F.col("row." + name).alias(name) for name in fields],
-        F.col("row._markup").alias("markup"),
+        F.sha2(F.get("row._markup", 0), 256).alias("digest"),
     ).dropDuplicates(["page_id", "row_num"])
 
 

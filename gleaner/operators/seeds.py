@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions.urls import fill_template, form_encode
-from gleaner.sources.config import MAX_CONFIG_ROWS, Site
+from gleaner.sources.config import Site
+
+
+def template_regex(template: str) -> str:
+    """A regular expression matching URLs made from ``template``.
+
+    ``{site}`` captures the host after ``http://`` and ``{kw}`` captures the
+    encoded keyword, in template order.
+    """
+    out, pos = "^", 0
+    for m in re.finditer(r"\{(site|kw)\}", template):
+        out += re.escape(template[pos : m.start()])
+        out += "http://([^/?#]+)" if m.group(1) == "site" else "([^&#]*)"
+        pos = m.end()
+    return out + re.escape(template[pos:]) + "$"
 
 
-def bounded(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
+def at_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Rows read from pages stored exactly at a seed URL.
 
-    Above the bound the DataFrame is returned as it is, and Spark plans a
-    shuffle join instead.
+    Called on narrow rows, after parsing, so that no page body is shuffled
+    however many keywords there are.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return rows.join(seeds.select("url"), "url", "left_semi")
 
 
 def keyword_seeds(site: Site, keywords: DataFrame, region_host: Column | None = None) -> DataFrame:
@@ -61,17 +76,6 @@ def offset_fanout(df: DataFrame, total_col: str, step: int, url_col: str = "url"
     )
 
 
-def keyword_list(keywords: DataFrame) -> list:
-    """The keyword configuration as (keyword_id, keyword) pairs on the driver.
-
-    Keywords are configuration, read with a size check like the site table.
-    """
-    rows = keywords.select("keyword_id", "keyword").limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError("search_keywords is too large to be configuration")
-    return [(int(r["keyword_id"]), r["keyword"]) for r in rows]
-
-
 def with_each_keyword(df: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each row of ``df`` once per configured keyword (``keyword_id``, ``keyword``).
 
@@ -79,7 +83,8 @@ def with_each_keyword(df: DataFrame, keywords: DataFrame) -> DataFrame:
     fan-out is a narrow projection rather than a join.
     """
     pairs = [
-        F.struct(F.lit(i).cast("bigint").alias("keyword_id"), F.lit(k).alias("keyword")) for i, k in keyword_list(keywords)
+        F.struct(F.lit(int(r["keyword_id"])).cast("bigint").alias("keyword_id"), F.lit(r["keyword"]).alias("keyword"))
+        for r in keywords.select("keyword_id", "keyword").collect()
     ]
     if not pairs:
         return df.withColumn("keyword_id", F.lit(None).cast("bigint")).withColumn("keyword", F.lit(None).cast("string")).limit(0)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.plans.contacts import classifieds, dated_search, inline_board, paged_search, undated_search
+from gleaner.sources.checkpoint import cut_lineage
 from gleaner.sources.config import Site, Tables
 from gleaner.sources.ledger import append_to_ledger, entries_of, read_ledger_lines
 
@@ -92,6 +93,7 @@ def harvest(tables: Tables, as_of=DEFAULT_AS_OF, entries: DataFrame | None = Non
     """
     if entries is None:
         entries = entries_of(tables.contact_ledger)
+    entries = cut_lineage(entries.distinct())
     parts = []
     for site in tables.sites():
         if site.shape in CONTACT_SHAPES:
@@ -117,16 +119,11 @@ def daily_contact_harvest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 def site_contacts_by_config(
     spark: SparkSession, folder: str, site_id: int = 1, as_of=DEFAULT_AS_OF, ledger=None
 ) -> DataFrame:
-    """Run the contact job named by one site's layout; no rows for other layouts.
-
-    An unknown site id raises ``KeyError`` before anything runs.
-    """
+    """Run the contact job named by one site's layout; no rows for an unknown
+    site id or a layout without a contact job."""
     t = Tables(spark, folder)
-    sites = {s.site_id: s for s in t.sites()}
-    if site_id not in sites:
-        raise KeyError(f"unknown site id {site_id}")
-    site = sites[site_id]
-    if site.shape not in CONTACT_SHAPES:
+    site = next((s for s in t.sites() if s.site_id == site_id), None)
+    if site is None or site.shape not in CONTACT_SHAPES:
         return spark.createDataFrame([], "email string")
     return run_site_job(t, site, ledger_entries_for(t, ledger), as_of).select("email")
 
@@ -136,5 +133,4 @@ def harvest_into_ledger(spark: SparkSession, folder: str, ledger: str, as_of=DEF
     before all jobs, and every address they return is appended once."""
     entries = entries_of(read_ledger_lines(spark, ledger, fmt))
     found = harvest(Tables(spark, folder), as_of, entries)
-    appended = append_to_ledger(found, ledger, fmt=fmt)
-    return appended
+    return append_to_ledger(found, ledger, fmt=fmt)

@@ -38,7 +38,14 @@ from gleaner.functions.urls import fill_template, form_encode, host_of, last_seg
 from gleaner.operators.emails import all_emails, drop_blocked, first_email
 from gleaner.operators.listings import aligned_rows, zipped_pairs
 from gleaner.operators.routing import target_date_filter
-from gleaner.operators.seeds import bounded, keyword_seeds, offset_fanout, page_number_fanout, with_each_keyword
+from gleaner.operators.seeds import (
+    at_seeds,
+    keyword_seeds,
+    offset_fanout,
+    page_number_fanout,
+    template_regex,
+    with_each_keyword,
+)
 from gleaner.sources.checkpoint import cut_lineage
 from gleaner.sources.config import Site
 from gleaner.sources.ledger import drop_known
@@ -51,6 +58,7 @@ PAGED_MAIN = '//*[@id="main-content"]'
 PAGED_PAGER = PAGED_MAIN + "/div[3]/div/text()"
 PAGED_LINKS = PAGED_MAIN + "/div/div/div/h4/a/@href"
 PAGED_DATES = PAGED_MAIN + "/div[2]/div/div/div/footer/span/text()"
+NUMBERED_URL = r"^(.*)&page=([1-9]\d*)$"
 # Layout of the single board page: one div per posting.
 BOARD_CONTAINER = '//*[@id="mainContent"]'
 BOARD_FIELDS = {"dates": "span/text()", "texts": "div/text()"}
@@ -81,9 +89,9 @@ def site_pages(pages: DataFrame, site: Site) -> DataFrame:
     return on_site(usable_pages(pages), site.allowed_domains)
 
 
-def pages_at_seeds(pages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Pages stored at a seed URL; seeds come from configuration and are broadcast."""
-    return pages.join(bounded(seeds.select("url")), "url", "left_semi")
+def search_pages(pages: DataFrame, site: Site) -> DataFrame:
+    """The site's pages at a URL of its search template, for any keyword."""
+    return site_pages(pages, site).where(F.col("url").rlike(template_regex(site.search_template)))
 
 
 def allowed_targets(df: DataFrame, site: Site, base: str = "url", href: str = "href") -> DataFrame:
@@ -107,10 +115,8 @@ def _addresses_at(targets: DataFrame, found: DataFrame) -> DataFrame:
 
 def dated_search_listings(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
     """Zipped (link, date text) pairs of the keyword search pages, dates parsed."""
-    seeds = keyword_seeds(site, keywords)
-    results = pages_at_seeds(site_pages(pages, site), seeds)
-    pairs = zipped_pairs(results, DATED_ROWS + "/a/@href", DATED_ROWS + "/span/text()")
-    return pairs.withColumn("date_raw", labelled_date_raw("text")).withColumn(
+    pairs = zipped_pairs(search_pages(pages, site), DATED_ROWS + "/a/@href", DATED_ROWS + "/span/text()")
+    return at_seeds(pairs, keyword_seeds(site, keywords)).withColumn("date_raw", labelled_date_raw("text")).withColumn(
         "posted", parse_day_month_year("date_raw")
     )
 
@@ -126,25 +132,45 @@ def dated_search(pages: DataFrame, site: Site, keywords: DataFrame, entries: Dat
 # ---------------------------------------------------------------- paged search
 
 
-def paged_result_pages(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
-    """Numbered result-page URLs ``seed&page=i`` for i = 1..N of each seed page."""
-    seeds = keyword_seeds(site, keywords)
-    seed_pages = pages_at_seeds(site_pages(pages, site), seeds)
-    pager = seed_pages.select(
+def paged_result_counts(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
+    """The number of result pages that each stored seed page's pager states, as ``pages``."""
+    pager = search_pages(pages, site).select(
         "page_id", "url", F.get(select_values("html", {"pager": PAGED_PAGER})["pager"], 0).alias("_first")
     )
     last_token = F.element_at(F.split(F.regexp_replace("_first", r"^\s+|\s+$", ""), r"\s+"), -1)
-    pager = pager.withColumn("_last", last_token).withColumn("pages", F.col("_last").try_cast("int"))
-    return page_number_fanout(pager, "pages")
+    counts = pager.select("page_id", "url", last_token.try_cast("int").alias("pages"))
+    return at_seeds(counts, keyword_seeds(site, keywords))
+
+
+def paged_result_pages(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
+    """Numbered result-page URLs ``seed&page=i`` for i = 1..N of each seed page."""
+    return page_number_fanout(paged_result_counts(pages, site, keywords), "pages")
+
+
+def numbered_pages(pages: DataFrame, site: Site) -> DataFrame:
+    """The site's pages at ``<search URL>&page=<number>``."""
+    search_url = F.regexp_extract("url", NUMBERED_URL, 1)
+    return site_pages(pages, site).where(search_url.rlike(template_regex(site.search_template)))
 
 
 def paged_listings(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
-    """Zipped (link, slash date) pairs of every numbered result page."""
-    result_urls = paged_result_pages(pages, site, keywords).select(F.col("page_url").alias("url"))
-    results = site_pages(pages, site).join(result_urls, "url", "left_semi")
+    """Zipped (link, slash date) pairs of every numbered result page up to its seed's last.
+
+    The seed and the number are read from the page's own URL, and only the
+    parsed pairs are joined to the page counts.
+    """
     pairs = zipped_pairs(
-        results, PAGED_LINKS, PAGED_DATES, texts_to_values=lambda texts: all_matches_in(texts, DATE_SLASH)
+        numbered_pages(pages, site),
+        PAGED_LINKS,
+        PAGED_DATES,
+        texts_to_values=lambda texts: all_matches_in(texts, DATE_SLASH),
+    )
+    counts = paged_result_counts(pages, site, keywords).groupBy(F.col("url").alias("_seed")).agg(
+        F.max("pages").alias("_last")
     )
+    pairs = pairs.withColumn("_seed", F.regexp_extract("url", NUMBERED_URL, 1))
+    number = F.regexp_extract("url", NUMBERED_URL, 2).try_cast("int")
+    pairs = pairs.join(counts, "_seed").where(number <= F.col("_last")).drop("_seed", "_last")
     return pairs.withColumnRenamed("text", "date_raw").withColumn("posted", parse_month_day_year("date_raw"))
 
 
@@ -185,10 +211,10 @@ def inline_board(pages: DataFrame, site: Site, entries: DataFrame, as_of, days_b
 
 def undated_search(pages: DataFrame, site: Site, keywords: DataFrame, entries: DataFrame) -> DataFrame:
     """New addresses (first narrow match) on every search hit; no date filter."""
-    seeds = keyword_seeds(site, keywords)
-    results = pages_at_seeds(site_pages(pages, site), seeds)
-    hits = results.select("url", F.explode(select_values("html", {"h": UNDATED_LINKS})["h"]).alias("href"))
-    targets = allowed_targets(hits, site)
+    hits = search_pages(pages, site).select(
+        "url", F.explode(select_values("html", {"h": UNDATED_LINKS})["h"]).alias("href")
+    )
+    targets = allowed_targets(at_seeds(hits, keyword_seeds(site, keywords)), site)
     found = first_email(site_pages(pages, site), EMAIL_NARROW, dedup=False)
     return drop_known(_addresses_at(targets, found), entries)
 
@@ -274,25 +300,26 @@ def regional_hosts_from(facts: DataFrame, site: Site) -> DataFrame:
 
 
 def classifieds_listing_pages(facts: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
-    """Result pages to read and how many rows of each: (url, rows).
+    """Result pages to read and how many rows of each: (page_id, n).
 
     A seed page with up to ``page_step`` results is read in place for
     ``total`` rows; a larger one is read with its offset pages, each for the
-    rows its own range states. A seed page without a total is dropped.
+    rows its own range states. A seed page without a total is dropped. Every
+    snapshot goes by its own total or range.
     """
     step = int(site.page_step or 100)
     seeds = _regional_seed_urls(regional_hosts_from(facts, site), keywords, site).select("url")
     seed_facts = facts.join(seeds, "url", "left_semi").where(F.col("total").isNotNull())
-    in_place = seed_facts.where(F.col("total") <= step).select("url", F.col("total").alias("n"))
+    in_place = seed_facts.where(F.col("total") <= step).select("page_id", F.col("total").alias("n"))
     offsets = offset_fanout(seed_facts, "total", step).select(F.col("page_url").alias("url"))
-    offset_pages = facts.join(offsets, "url", "left_semi").select("url", F.col("range_rows").alias("n"))
-    return in_place.unionByName(offset_pages).where(F.col("n") >= 1)
+    offset_pages = facts.join(offsets, "url", "left_semi").select("page_id", F.col("range_rows").alias("n"))
+    return in_place.unionByName(offset_pages).where(F.col("n") >= 1).groupBy("page_id").agg(F.max("n").alias("n"))
 
 
 def classifieds_rows(facts: DataFrame, site: Site, keywords: DataFrame, as_of) -> DataFrame:
     """Listing rows of the pages to read: (page_id, url, row_num, href, date_raw, posted)."""
     plan = classifieds_listing_pages(facts, site, keywords)
-    read = facts.select("page_id", "url", "rows").join(plan, "url", "inner")
+    read = facts.select("page_id", "url", "rows").join(plan, "page_id", "inner")
     rows = read.select("page_id", "url", "n", F.posexplode("rows").alias("pos", "row"))
     rows = rows.withColumn("row_num", (F.col("pos") + 1).cast("int")).where(F.col("row_num") <= F.col("n"))
     return rows.select(

@@ -2,7 +2,7 @@
 
 Links are read once per page in an Arrow UDF (a tolerant HTML parse); all
 resolution, host tests and graph steps are JVM expressions and joins on the
-exact URL. Sites are configuration and broadcast after a size check.
+exact URL or on a domain name.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.urls import fill_template, form_encode, host_of, resolve_url, within_domains
 from gleaner.operators.dedup import url_dedup
-from gleaner.operators.links import follow, page_links, usable_at
-from gleaner.operators.seeds import bounded
+from gleaner.operators.links import follow, page_links, usable_at, with_sites
 from gleaner.sources.checkpoint import cut_lineage
 from gleaner.sources.config import Site, Tables, sites_frame
 from gleaner.sources.pages import is_usable, on_site, usable_pages
@@ -40,15 +39,11 @@ def resolved_links(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("page_id", "pos", "href", F.col("target").alias("url"), F.col("target_host").alias("host"))
 
 
-def _with_sites(df: DataFrame, host_col: str, sites: DataFrame) -> DataFrame:
-    return df.join(bounded(sites), within_domains(F.col(host_col), F.col("allowed_domains")), "inner")
-
-
 def site_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links assigned to every site whose allowed domains contain their host."""
     t = Tables(spark, folder)
     r = resolved(t.web_pages).where(F.col("target_host").isNotNull())
-    return _with_sites(r, "target_host", sites_frame(spark, t.sites())).select(
+    return with_sites(r, "target_host", sites_frame(spark, t.sites())).select(
         "page_id", "pos", F.col("target").alias("url"), "site_id"
     )
 
@@ -74,7 +69,7 @@ def missing_targets(pages: DataFrame, sites: DataFrame) -> DataFrame:
     f = frontier(pages).withColumn("host", host_of("url"))
     stored = usable_at(pages).select(F.col("url").alias("_stored")).distinct()
     missing = f.join(stored, f["url"] == stored["_stored"], "left_anti")
-    return _with_sites(missing, "host", sites).select("url", "site_id", "parents")
+    return with_sites(missing, "host", sites).select("url", "site_id", "parents")
 
 
 def missing_link_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +100,7 @@ def offsite_links(pages: DataFrame, sites: DataFrame, domains=None) -> DataFrame
     if domains:
         pages = on_site(pages, domains)
     links = links_of(pages).withColumn("page_host", host_of("url"))
-    links = _with_sites(links, "page_host", sites)
+    links = with_sites(links, "page_host", sites)
     links = links.withColumn("target_host", host_of(resolve_url(F.col("url"), F.col("href"))))
     off = links.where(F.col("target_host").isNotNull() & ~within_domains(F.col("target_host"), F.col("allowed_domains")))
     return off.groupBy("site_id", "target_host").agg(
@@ -147,17 +142,21 @@ def site_entry_urls(spark: SparkSession, sites: list, keywords: DataFrame) -> Da
     return entries.distinct()
 
 
+LEVELS_PER_TABLE = 10
+
+
 def reach(pages: DataFrame, sites: list, keywords: DataFrame) -> DataFrame:
     """Breadth-first reach of each site's crawl over stored pages and allowed links.
 
     Each level is one join of the newly reached URLs with the link edges; the
-    loop ends when a level adds nothing. The reached set is cut from its
-    lineage every level, so the plan does not grow with the depth.
+    loop ends when a level adds nothing. Every level is written once; the
+    levels are rewritten as one table every ``LEVELS_PER_TABLE`` levels, so
+    the plan does not grow with the depth.
     """
     spark = pages.sparkSession
     site_df = sites_frame(spark, sites)
     r = resolved(pages).where(F.col("target_host").isNotNull())
-    edges = _with_sites(r, "target_host", site_df).select("site_id", F.col("url").alias("src"), F.col("target").alias("dst"))
+    edges = with_sites(r, "target_host", site_df).select("site_id", F.col("url").alias("src"), F.col("target").alias("dst"))
     edges = cut_lineage(edges.distinct())
     reached = cut_lineage(site_entry_urls(spark, sites, keywords).withColumn("depth", F.lit(0)))
     current = reached
@@ -174,9 +173,11 @@ def reach(pages: DataFrame, sites: list, keywords: DataFrame) -> DataFrame:
         nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(nxt))
         current = nxt
         depth += 1
+        reached = reached.unionByName(nxt)
+        if depth % LEVELS_PER_TABLE == 0:
+            reached = cut_lineage(reached)
     stored = usable_at(pages).select(F.col("url").alias("_s")).distinct().withColumn("stored", F.lit(True))
     out = reached.join(stored, reached["url"] == stored["_s"], "left")
     return out.select("site_id", "url", "depth", F.coalesce("stored", F.lit(False)).alias("stored"))

@@ -33,22 +33,28 @@ from gleaner.functions.urls import (
 )
 from gleaner.operators.listings import aligned_rows, zipped_pairs
 from gleaner.operators.routing import bad_date_route, count_route, reply_url_rewrite
-from gleaner.operators.seeds import bounded, keyword_seeds, offset_fanout
+from gleaner.operators.seeds import at_seeds, keyword_seeds, offset_fanout, template_regex
 from gleaner.plans.contact_jobs import DEFAULT_AS_OF
 from gleaner.plans.contacts import (
     BOARD_CONTAINER,
+    CL_RANGE,
     CL_ROW_FIELDS,
     CL_ROWS,
+    CL_TOTAL,
     DATED_ROWS,
     PAGED_DATES,
+    NUMBERED_URL,
     PAGED_LINKS,
+    PAGED_PAGER,
     UNDATED_LINKS,
     board_rows,
     dated_search_listings,
     detail_dates,
+    numbered_pages,
     pager_values,
     paged_result_pages,
     regional_seeds,
+    search_pages,
     site_pages,
 )
 from gleaner.sources.checkpoint import cut_lineage
@@ -113,47 +119,23 @@ def page_number_urls(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def template_regex(template: str) -> str:
-    """A regular expression matching URLs made from ``template``.
-
-    ``{site}`` captures the host after ``http://`` and ``{kw}`` captures the
-    encoded keyword, in template order.
-    """
-    out, pos = "^", 0
-    for m in re.finditer(r"\{(site|kw)\}", template):
-        out += re.escape(template[pos : m.start()])
-        out += "http://([^/?#]+)" if m.group(1) == "site" else "([^&#]*)"
-        pos = m.end()
-    return out + re.escape(template[pos:]) + "$"
-
-
-def classifieds_seed_pages(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
-    """Pages at a regional search URL: any allowed host, any keyword.
+def seed_totals(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
+    """Regional search pages with their host, keyword and pager total.
 
     The host and encoded keyword are read back out of each page URL with the
-    template's pattern and the keyword is matched by an equi-join against the
-    broadcast keyword list, so no page is paired with every keyword.
+    template's pattern, and the parsed totals are matched to the keywords by
+    an equi-join, so no page is paired with every keyword.
     """
     rx = template_regex(site.search_template)
     order = [m.group(1) for m in re.finditer(r"\{(site|kw)\}", site.search_template)]
-    spages = site_pages(pages, site).where(F.col("url").rlike(rx))
-    spages = spages.withColumn("seed_host", F.regexp_extract("url", rx, order.index("site") + 1))
-    spages = spages.withColumn("_kw", F.regexp_extract("url", rx, order.index("kw") + 1))
-    spages = spages.where(within_domains(F.col("seed_host"), _domains(site)))
-    kws = bounded(
-        keywords.select(
-            F.col("keyword_id").cast("bigint").alias("keyword_id"),
-            form_encode(F.col("keyword"), site.space_token or "+").alias("_kw"),
-        )
+    totals = pager_values(search_pages(pages, site)).dropDuplicates(["page_id"])
+    totals = totals.withColumn("host", F.regexp_extract("url", rx, order.index("site") + 1))
+    totals = totals.withColumn("_kw", F.regexp_extract("url", rx, order.index("kw") + 1))
+    kws = keywords.select(
+        F.col("keyword_id").cast("bigint").alias("keyword_id"),
+        form_encode(F.col("keyword"), site.space_token or "+").alias("_kw"),
     )
-    return spages.join(kws, "_kw", "inner").drop("_kw")
-
-
-def seed_totals(pages: DataFrame, site: Site, keywords: DataFrame) -> DataFrame:
-    """Regional search pages with their host, keyword and pager total."""
-    seeds = classifieds_seed_pages(pages, site, keywords).withColumnRenamed("seed_host", "host")
-    totals = pager_values(seeds, keep=("page_id", "url", "fetched_at", "host", "keyword_id"))
-    return totals.dropDuplicates(["page_id", "keyword_id"])
+    return totals.where(within_domains(F.col("host"), _domains(site))).join(kws, "_kw").drop("_kw")
 
 
 def count_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,11 +164,6 @@ def classifieds_keyword_totals(spark: SparkSession, folder: str) -> DataFrame:
     ).select("host", "keyword_id", F.col("_l.total").alias("latest_total"), "snapshots")
 
 
-PAGED_PAGER_TEXT = '//*[@id="main-content"]/div[3]/div/text()'
-CL_TOTAL_TEXT = '//*[@id="toc_rows"]/div[1]/div/span[2]/span[3]/span/text()'
-CL_RANGE_TEXT = '//*[@id="toc_rows"]/div[1]/div/span[2]/span[1]/text()'
-
-
 def _strip(c):
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
@@ -196,7 +173,7 @@ def result_counts(spark: SparkSession, folder: str) -> DataFrame:
     pages = usable_pages(Tables(spark, folder).web_pages)
     sel = pages.select(
         "page_id",
-        select_values("html", {"total": CL_TOTAL_TEXT, "range": CL_RANGE_TEXT, "pager": PAGED_PAGER_TEXT}).alias("_p"),
+        select_values("html", {"total": CL_TOTAL, "range": CL_RANGE, "pager": PAGED_PAGER}).alias("_p"),
     )
     total = _strip(F.get("_p.total", 0)).try_cast("int")
     rng = F.get("_p.range", 0)
@@ -240,11 +217,9 @@ def reelcall_postings_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_hits(pages: DataFrame, site: Site, keywords: DataFrame, link_path: str) -> DataFrame:
-    seeds = keyword_seeds(site, keywords)
-    spages = site_pages(pages, site).join(bounded(seeds), "url", "inner")
-    links = spages.select(
-        "keyword_id", "url", F.explode_outer(select_values("html", {"h": link_path})["h"]).alias("href")
-    )
+    links = search_pages(pages, site).select(
+        "url", F.explode_outer(select_values("html", {"h": link_path})["h"]).alias("href")
+    ).join(keyword_seeds(site, keywords), "url")
     links = links.withColumn("target", F.when(F.col("href").isNotNull(), resolve_url(F.col("url"), F.col("href"))))
     ok = within_domains(host_of("target"), _domains(site))
     hits = links.select("keyword_id", F.when(ok, F.col("target")).alias("target")).distinct()
@@ -265,17 +240,20 @@ def keyword_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def numbered_listings(pages: DataFrame, site: Site, keywords: DataFrame, keep=("page_id", "url")) -> DataFrame:
+    """Link and slash-date pairs of the site's stored numbered result pages, whatever its pagers state."""
+    pairs = zipped_pairs(
+        numbered_pages(pages, site), PAGED_LINKS, PAGED_DATES, lambda x: all_matches_in(x, DATE_SLASH), keep=keep
+    )
+    seeds = keyword_seeds(site, keywords).select(F.col("url").alias("_seed"))
+    return pairs.withColumn("_seed", F.regexp_extract("url", NUMBERED_URL, 1)).join(seeds, "_seed", "left_semi").drop("_seed")
+
+
 def paged_listing_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Link and slash-date pairs of numbered result pages (``seed&page=n``, n >= 1)."""
     t = Tables(spark, folder)
     site = _site(t, "paged_search")
-    seeds = keyword_seeds(site, t.search_keywords).select(F.col("url").alias("_seed")).distinct()
-    spages = site_pages(t.web_pages, site)
-    spages = spages.withColumn("_seed", F.regexp_extract("url", r"^(.*)&page=(\d+)$", 1)).withColumn(
-        "_n", F.regexp_extract("url", r"^(.*)&page=(\d+)$", 2).try_cast("int")
-    )
-    results = spages.where(F.col("_n") >= 1).join(bounded(seeds), "_seed", "left_semi")
-    pairs = zipped_pairs(results, PAGED_LINKS, PAGED_DATES, texts_to_values=lambda x: all_matches_in(x, DATE_SLASH))
+    pairs = numbered_listings(t.web_pages, site, t.search_keywords)
     return pairs.select(
         "page_id", "href", "pos", F.col("text").alias("date_raw"), F.try_to_date("text", "M/d/yyyy").alias("posted")
     )
@@ -324,7 +302,7 @@ def new_rows_per_snapshot(fetches: DataFrame, rows: DataFrame) -> DataFrame:
     one group of raw rows.
     """
     keyed = cut_lineage(
-        rows.select("page_id", "fetched_at", "row_num", F.sha2(F.get("markup", 0), 256).alias("digest"))
+        rows.select("page_id", "fetched_at", "row_num", "digest")
     )
     firsts = keyed.groupBy("digest").agg(F.min(F.struct("fetched_at", "page_id")).alias("_f")).select(
         "digest", F.col("_f.page_id").alias("page_id"), F.lit(True).alias("_new")
@@ -375,7 +353,7 @@ def classifieds_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     site = _site(t, "classifieds")
     sel = site_pages(t.web_pages, site).select(
-        "page_id", select_page("html", {"range": CL_RANGE_TEXT}, rows=(CL_ROWS, "p", CL_ROW_FIELDS, None)).alias("_p")
+        "page_id", select_page("html", {"range": CL_RANGE}, rows=(CL_ROWS, "p", CL_ROW_FIELDS, None)).alias("_p")
     )
     rng = F.get("_p.range", 0)
     a = F.regexp_extract(rng, r"(\d+)\D+(\d+)", 1)
@@ -442,12 +420,10 @@ def office_records(pages: DataFrame, site: Site) -> DataFrame:
     keep = within_domains(host_of("url"), _domains(site))
     if site.allow_pattern:
         keep = keep & F.col("url").rlike(site.allow_pattern)
-    targets = targets.where(keep).distinct()
-    details = usable_pages(pages).join(targets, "url", "left_semi")
+    details = site_pages(pages, site).where(keep)
     sel = details.select("page_id", "url", select_values("html", OFFICE_RECORD_PATHS).alias("_r"))
-    return sel.select("page_id", "url", *[F.col("_r." + k).alias(k) for k in OFFICE_RECORD_PATHS]).dropDuplicates(
-        ["page_id"]
-    )
+    records = sel.select("page_id", "url", *[F.col("_r." + k).alias(k) for k in OFFICE_RECORD_PATHS])
+    return at_seeds(records.dropDuplicates(["page_id"]), targets)
 
 
 def office_directory_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -489,15 +465,10 @@ def _listings_by_layout(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     parts = []
     for s in t.sites():
         if s.shape == "dated_search":
-            seeds = keyword_seeds(s, kws)
-            res = site_pages(pages, s).join(bounded(seeds.select("url")), "url", "left_semi")
-            d = zipped_pairs(res, DATED_ROWS + "/a/@href", DATED_ROWS + "/span/text()", keep=keep)
-            d = d.withColumn("date_raw", labelled_date_raw("text")).withColumn("posted", parse_day_month_year("date_raw"))
+            d = zipped_pairs(search_pages(pages, s), DATED_ROWS + "/a/@href", DATED_ROWS + "/span/text()", keep=keep)
+            d = at_seeds(d, keyword_seeds(s, kws)).withColumn("date_raw", labelled_date_raw("text")).withColumn("posted", parse_day_month_year("date_raw"))
         elif s.shape == "paged_search":
-            seeds = keyword_seeds(s, kws).select(F.col("url").alias("_seed"))
-            sp = site_pages(pages, s).withColumn("_seed", F.regexp_extract("url", r"^(.*)&page=\d+$", 1))
-            res = sp.join(bounded(seeds), "_seed", "left_semi").drop("_seed")
-            d = zipped_pairs(res, PAGED_LINKS, PAGED_DATES, texts_to_values=lambda x: all_matches_in(x, DATE_SLASH), keep=keep)
+            d = numbered_listings(pages, s, kws, keep)
             d = d.withColumn("date_raw", F.col("text")).withColumn("posted", F.try_to_date("text", "M/d/yyyy"))
         elif s.shape == "inline_board":
             d = board_rows(pages, s).select(
@@ -507,10 +478,10 @@ def _listings_by_layout(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
         elif s.shape == "classifieds":
             d = classifieds_p_rows(pages, s, keep=keep).withColumn("posted", parse_month_day("date_raw", as_of))
         elif s.shape == "undated_search":
-            seeds = keyword_seeds(s, kws)
-            res = site_pages(pages, s).join(bounded(seeds.select("url")), "url", "left_semi")
-            h = res.select(*keep, F.posexplode(select_values("html", {"h": UNDATED_LINKS})["h"]).alias("pos", "href"))
-            d = h.select(
+            h = search_pages(pages, s).select(
+                *keep, F.posexplode(select_values("html", {"h": UNDATED_LINKS})["h"]).alias("pos", "href")
+            )
+            d = at_seeds(h, keyword_seeds(s, kws)).select(
                 *keep, (F.col("pos") + 1).cast("int").alias("pos"), "href",
                 F.lit(None).cast("string").alias("date_raw"), F.lit(None).cast("date").alias("posted"),
             )
@@ -559,7 +530,6 @@ def stale_seeds(pages: DataFrame, sites: list, keywords: DataFrame, as_of, max_a
     seeds = parts[0]
     for p in parts[1:]:
         seeds = seeds.unionByName(p)
-    seeds = bounded(seeds)
     fetched = usable_pages(pages).join(seeds.select("url"), "url", "left_semi").groupBy("url").agg(
         F.max("fetched_at").alias("last_fetched")
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,25 +40,22 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Cut ``df`` from its lineage for iterative jobs.
-
-    With a checkpoint folder configured this is a reliable checkpoint;
-    without one the rows are cached, which keeps the lineage so a lost
-    executor's part is recomputed.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        return materialize(df)
-    return df.cache()
+    """Cut ``df`` from its lineage: written once to the checkpoint folder, read from there."""
+    ensure_checkpoint_root(df.sparkSession)
+    return materialize(df)
 
 
 def ensure_checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; only when none is configured (a local
-    session) a fresh local folder is created and set for this application."""
+    """The session's checkpoint folder.
+
+    Only a session that runs in one process may go without a configured
+    folder: it gets a fresh local one. A cluster's executors could not read
+    such a folder, so there the missing setting is an error.
+    """
     try:
         return checkpoint_root(spark)
     except RuntimeError:
-        import tempfile
-
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gleaner-checkpoints-"))
         return spark.sparkContext.getCheckpointDir()

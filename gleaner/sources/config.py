@@ -17,9 +17,6 @@ from gleaner.sources.ledger import read_ledger_lines
 from gleaner.sources.package import ship_package
 from gleaner.sources.pages import read_pages
 
-# The most configuration rows a job is willing to read on the driver.
-MAX_CONFIG_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Site:
@@ -90,12 +87,9 @@ class Tables:
 
 
 def load_sites(job_sites: DataFrame) -> list[Site]:
-    """Read site rows to the driver; refuses a table that is not small."""
-    rows = job_sites.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError("job_sites is too large to be configuration")
+    """Read the site configuration, a few lines a site written by hand, to the driver."""
     sites = []
-    for r in rows:
+    for r in job_sites.collect():
         sites.append(
             Site(
                 site_id=int(r["site_id"]),

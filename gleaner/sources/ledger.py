@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.sources.checkpoint import materialize
+from gleaner.sources.checkpoint import cut_lineage
 
 
 def trim_white(c) -> Column:
@@ -60,18 +60,15 @@ def drop_known(found: DataFrame, entries: DataFrame, col: str = "email") -> Data
 
 
 def append_to_ledger(new: DataFrame, path: str, col: str = "email", fmt: str = "text") -> DataFrame:
-    """Append one address per line to the ledger at ``path``; returns the rows.
+    """Append one address per line to the ledger at ``path``; returns ``new``, all columns.
 
     The new rows are materialized before anything is written, because they
     were computed against the same ledger that the write extends. Existing
     files are never rewritten; a missing ledger is created.
     """
-    fixed = materialize(new.select(F.col(col).cast("string").alias("line")))
-    if fmt == "parquet":
-        fixed.write.mode("append").parquet(path)
-    else:
-        fixed.write.mode("append").text(path)
-    return fixed.withColumnRenamed("line", col)
+    fixed = cut_lineage(new)
+    fixed.select(F.col(col).cast("string").alias("line")).write.mode("append").format(fmt).save(path)
+    return fixed
 
 
 def compact_ledger(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from conftest import folder, spark_rows
 from gleaner import cli
 from gleaner.plans import contact_jobs as J
@@ -23,9 +25,33 @@ def test_runs_a_job_and_appends_to_a_ledger(spark, scratch):
     Tables(spark, folder("sf0.01")).contact_ledger.select("line").write.text(ledger)
     args = ["run", "dated_search_contacts", "--tables", folder("sf0.01"), "--as-of", "2024-01-15", "--ledger", ledger]
     assert cli.main(args + ["--out", out]) == 0
-    want = spark_rows(J.dated_search_contacts(spark, folder("sf0.01")).select("email"))
+    want = spark_rows(J.dated_search_contacts(spark, folder("sf0.01")))
     assert spark_rows(spark.read.parquet(out)) == want
     lines = Tables(spark, folder("sf0.01")).contact_ledger.count()
     assert read_ledger_lines(spark, ledger).count() == lines + sum(want.values())
     assert cli.main(args + ["--out", out + "2"]) == 0
     assert spark.read.parquet(out + "2").count() == 0
+
+
+def test_every_ledger_job_appends_nothing_the_second_time(spark, scratch):
+    ledger = os.path.join(scratch, "fresh-ledger")
+    args = ["run", "ledger_append_new", "--tables", folder("sf0.001"), "--ledger", ledger]
+    assert cli.main(args + ["--out", os.path.join(scratch, "one")]) == 0
+    added = spark.read.parquet(os.path.join(scratch, "one")).count()
+    assert added == read_ledger_lines(spark, ledger).count() > 0
+    assert cli.main(args + ["--out", os.path.join(scratch, "two")]) == 0
+    assert spark.read.parquet(os.path.join(scratch, "two")).count() == 0
+
+
+def test_nothing_is_appended_where_the_result_cannot_be_written(spark, scratch):
+    ledger, out = os.path.join(scratch, "ledger"), os.path.join(scratch, "taken")
+    spark.range(1).write.parquet(out)
+    args = ["run", "ledger_append_new", "--tables", folder("sf0.001"), "--ledger", ledger, "--out", out]
+    with pytest.raises(Exception, match="already exists"):
+        cli.main(args)
+    assert read_ledger_lines(spark, ledger).count() == 0
+
+
+def test_a_job_without_a_ledger_refuses_one(scratch):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "page_links_report", "--tables", folder("sf0.001"), "--out", scratch, "--ledger", scratch])

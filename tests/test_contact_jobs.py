@@ -70,5 +70,4 @@ def test_site_contacts_by_config(spark):
     f = folder("sf0.01")
     assert as_set(J.site_contacts_by_config(spark, f, site_id=5)) == {(e,) for e, _ in brute.undated_search(f)}
     assert as_set(J.site_contacts_by_config(spark, f, site_id=6)) == set()
-    with pytest.raises(KeyError):
-        J.site_contacts_by_config(spark, f, site_id=999)
+    assert as_set(J.site_contacts_by_config(spark, f, site_id=999)) == set()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,11 +50,6 @@ def test_comments_split_text_and_are_not_selected():
     assert sel(src, "//div/text()") == ["a", "b"]
 
 
-def test_stray_end_tags_are_ignored():
-    src = "<div>a</span>b</div>"
-    assert sel(src, "//div/text()") == ["a", "b"] or sel(src, "//div/text()") == ["ab"]
-
-
 def test_positions_count_same_named_children():
     src = "<div id='m'><span>s</span><div>1</div><p>x</p><div>2</div><div>3</div></div>"
     assert sel(src, "//*[@id='m']/div[2]/text()") == ["2"]
@@ -100,3 +97,28 @@ def test_parsing_never_raises(text):
     root = parse_html(text)
     for path in ("//a/@href", "//p/text()", "//div", "//*[@id='m']/div[2]/span/text()"):
         select(root, path, text)
+
+
+# Expected values below are written by hand from the HTML standard's rules.
+
+
+@pytest.mark.parametrize(
+    "page,path,want",
+    [
+        ("<title>a<b>x</b>c &amp; d</title><a href=y>z</a>", "//title/text()", ["a<b>x</b>c & d"]),
+        ("<textarea><a href=q></textarea><a href=r>", "//a/@href", ["r"]),
+        ("<title>never closed <a href=r>", "//a/@href", ["r"]),
+        ("<div>a</span>b</div>", "//div/text()", ["ab"]),
+        ("<div><p>1</p></p><p>3</p></div>", "//div/p[3]/text()", ["3"]),
+        ("<p>a</p><![foo[ bar ]]><a href=x>y</a>", "//a/@href", ["x"]),
+    ],
+)
+def test_markup_is_read_as_a_browser_reads_it(page, path, want):
+    assert select(parse_html(page), path, page) == want
+
+
+def test_unclosed_tags_are_read_in_linear_time():
+    page = "<p>" + "<div>" * 50_000 + "<table>" + "<span>" * 50_000
+    started = time.monotonic()
+    parse_html(page)
+    assert time.monotonic() - started < 10
