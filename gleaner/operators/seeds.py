@@ -31,7 +31,7 @@ def at_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
     Called on narrow rows, after parsing, so that no page body is shuffled
     however many keywords there are.
     """
-    return rows.join(seeds.select("url"), "url", "left_semi")
+    return rows.join(seeds.select("url"), "url", "left_semi").select(rows.columns)
 
 
 def keyword_seeds(site: Site, keywords: DataFrame, region_host: Column | None = None) -> DataFrame:
