@@ -24,13 +24,11 @@ from gleaner.functions.dates import (
     all_matches_in,
     as_date,
     first_match_in,
-    iso_date_raw,
     labelled_date_raw,
     parse_day_month_year,
     parse_iso,
     parse_month_day,
     parse_month_day_year,
-    target_day,
 )
 from gleaner.functions.patterns import DATE_ISO, DATE_SLASH, EMAIL_DIGITS, EMAIL_NARROW, linear
 from gleaner.functions.select import select_page, select_values

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from gleaner.functions.dates import (
     all_matches_in,
     labelled_date_raw,
-    first_match_in,
     parse_day_month_year,
     parse_month_day,
     target_day,
@@ -23,10 +22,8 @@ from gleaner.functions.dates import (
 from gleaner.functions.patterns import DATE_SLASH, EMAIL_FULL, linear
 from gleaner.functions.select import select_page, select_values
 from gleaner.functions.urls import (
-    fill_template,
     form_encode,
     host_of,
-    last_segment_id,
     resolve_url,
     url_path,
     within_domains,
