@@ -14,6 +14,9 @@ import numpy as np
 
 KEPT_PIECES = 400_000
 
+#: New pieces are encoded so many at a time; one by one costs half as much again.
+JOINED_PIECES = 128
+
 #: Ids are stored as little-endian unsigned 32-bit numbers.
 ID = np.dtype("<u4")
 
@@ -36,6 +39,10 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_space = keeps_space
+        vocabulary = self.tokenizer.get_vocab()
+        #: Ids that begin with a space (byte-level) or end a word: one to a plain piece.
+        self.bounds = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.bounds[[i for token, i in vocabulary.items() if (token[0] == "\u0120" if keeps_space else token.endswith("</w>"))]] = True
         self.known: dict[str | bytes, bytes] = {}
         self.older: dict[str | bytes, bytes] = {}
 
@@ -66,13 +73,14 @@ class PieceEncoder:
         The tokenizers part such a sign from the word before they merge, and
         most words that it follows occur without it too.
         """
-        for x in pieces & self.older.keys():
-            self.known[x] = self.older[x]
-        stems = {x: self.stem(x) for x in pieces - self.older.keys()}
-        new = list(set(stems.values()) - self.known.keys())
-        plain = [x if self.keeps_space else x.decode() for x in new]
-        encoded = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
-        self.known.update((x, np.array(e.ids, ID).tobytes()) for x, e in zip(new, encoded, strict=True))
+        stems = {}
+        for x in pieces:
+            if x in self.older:
+                self.known[x] = self.older[x]
+            else:
+                stems[x] = self.stem(x)
+        new = [x for x in set(stems.values()) if x not in self.known]
+        self.known.update(zip(new, self.encode_pieces([x if self.keeps_space else x.decode() for x in new]), strict=True))
         signs = {x: np.array(self.tokenizer.encode(x, add_special_tokens=False).ids, ID).tobytes() for x in ".,"}
         for x, stem in stems.items():
             if len(stem) < len(x):
@@ -80,6 +88,33 @@ class PieceEncoder:
             elif x != stem:
                 self.known[x] = self.known[stem]
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece. Plain ones are joined, and their ids cut apart at the bounds.
+
+        Every joined piece has a bound at least, so if there are as many bounds
+        as pieces, each has one. Otherwise the pieces are encoded singly.
+        """
+        plain = [(x[:1] == " " and x.count(" ") == 1) if self.keeps_space else x.isalpha() for x in pieces]
+        joined = [i for i, is_plain in enumerate(plain) if is_plain]
+        single = [i for i, is_plain in enumerate(plain) if not is_plain]
+        groups = [joined[i : i + JOINED_PIECES] for i in range(0, len(joined), JOINED_PIECES)]
+        found = [b""] * len(pieces)
+        for group, ids in zip(groups, self.ids([("" if self.keeps_space else " ").join(pieces[i] for i in g) for g in groups]), strict=True):
+            at = np.flatnonzero(self.bounds[ids])
+            if len(at) != len(group):
+                single += group
+                continue
+            edges = [*at, len(ids)] if self.keeps_space else [0, *(at + 1)]
+            raw, edges = ids.tobytes(), (np.array(edges) * ID.itemsize).tolist()
+            for i, a, b in zip(group, edges, edges[1:], strict=False):
+                found[i] = raw[a:b]
+        for i, ids in zip(single, self.ids([pieces[i] for i in single]), strict=True):
+            found[i] = ids.tobytes()
+        return found
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, ID) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def stem(self, piece: str | bytes) -> str | bytes:
         """The piece without a sign that ends it; in lower case if the tokenizer ignores case."""
         end = piece[-1:]
