@@ -9,12 +9,15 @@ their narrow results rather than shuffling page bodies: deduplicating by
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gleaner.functions.urls import host_of, web_host_of
+from gleaner.sources.checkpoint import ensure_checkpoint_root
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -87,18 +90,14 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-# The most replayed page ids whose chosen copies are broadcast to every task.
-MAX_REPLAYED_IDS = 2_000_000
-
-
-def drop_replays(pages: DataFrame, max_ids: int = MAX_REPLAYED_IDS) -> DataFrame:
-    """One row per ``page_id`` without shuffling page bodies.
+def drop_replays(pages: DataFrame) -> DataFrame:
+    """One row per ``page_id``.
 
     Replays are exact copies, so any copy may stay. A narrow pass over the
     ids finds the repeated ones and picks, for each, the copy at the smallest
-    (file, row index) of the scan. When that set is within ``max_ids`` it is
-    broadcast and every row is kept or dropped where it is read; above the
-    bound the rows are deduplicated with a shuffle.
+    (file, row index) of the scan. These are written to the checkpoint folder,
+    so that Spark knows their size when it plans the join with the pages: it
+    broadcasts them, and moves no body, as long as they are small enough.
     """
     try:
         located = pages.withColumn(
@@ -114,11 +113,8 @@ def drop_replays(pages: DataFrame, max_ids: int = MAX_REPLAYED_IDS) -> DataFrame
         .where("_n > 1")
         .select("page_id", "_keep")
     )
-    repeated = chosen.limit(max_ids + 1).count()
-    if repeated == 0:
-        return pages
-    if repeated > max_ids:
-        return pages.dropDuplicates(["page_id"])
-    flagged = located.join(F.broadcast(chosen), "page_id", "left")
+    path = f"{ensure_checkpoint_root(pages.sparkSession)}/replays-{uuid4().hex}"
+    chosen.write.parquet(path)
+    flagged = located.join(pages.sparkSession.read.schema(chosen.schema).parquet(path), "page_id", "left")
     kept = flagged.where(F.col("_keep").isNull() | (F.col("_loc") == F.col("_keep")))
     return kept.drop("_loc", "_keep")
