@@ -32,9 +32,14 @@ MARGINS = ("source", "lang", "topic")
 SHARE = 0.8
 POWER = 0.7
 
-#: Fitting ends when a round moves less than this share of the tokens.
-TOLERANCE = 0.005
-MOST_ROUNDS = 12
+#: Fitting ends when a round moves at most this share of the tokens to draw.
+TOLERANCE = 0.001
+
+#: Fitting that has not ended after so many rounds is an error.
+MOST_ROUNDS = 1000
+
+#: Up to so many cells are fitted in memory; with more, each round is a Spark job.
+CELLS_IN_MEMORY = 100_000
 
 
 def word_vectors(docs: DataFrame) -> DataFrame:
@@ -90,9 +95,35 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float) -> Data
     for margin, target in targets.items():
         now = now.join(target.withColumnRenamed("target", f"{margin}_target"), margin, "left")
     now = stored(now.fillna(0.0, [f"{m}_target" for m in targets]), "cells")
+    fit = fit_in_memory if now.count() <= CELLS_IN_MEMORY else fit_in_jobs
+    return fit(now, list(targets), budget).select(*cells.columns, "drawn")
+
+
+def fit_in_memory(cells: DataFrame, margins: list[str], budget: float) -> DataFrame:
+    """Replaces ``drawn`` by the fitted tokens; each margin has a column of targets."""
+    table = cells.toArrow()
+    most = table["tokens"].to_numpy().astype(float)
+    drawn = table["drawn"].to_numpy()
+    places = [table[m].combine_chunks().dictionary_encode("encode").indices.to_numpy() for m in margins]
+    wanted = [table[f"{m}_target"].to_numpy() * budget for m in margins]
+    for _ in range(MOST_ROUNDS):
+        before = drawn
+        for place, want in zip(places, wanted, strict=True):
+            total = np.bincount(place, drawn)[place]
+            drawn = np.divide(drawn * want, total, out=np.zeros_like(drawn), where=total > 0)
+        drawn = np.minimum(drawn, most)
+        if np.abs(drawn - before).sum() <= TOLERANCE * budget:
+            at = table.column_names.index("drawn")
+            return cells.sparkSession.createDataFrame(table.set_column(at, "drawn", pa.array(drawn)), cells.schema)
+    raise unsettled()
+
+
+def fit_in_jobs(cells: DataFrame, margins: list[str], budget: float) -> DataFrame:
+    """Like ``fit_in_memory``, for any number of cells."""
+    now = cells
     for _ in range(MOST_ROUNDS):
         new = now.withColumn("before", F.col("drawn"))
-        for margin in targets:
+        for margin in margins:
             total = new.groupBy(margin).agg(F.sum("drawn").alias("total"))
             wanted = F.col("drawn") * F.col(f"{margin}_target") * budget / F.nullif(F.col("total"), F.lit(0.0))
             new = new.join(total, margin).withColumn("drawn", F.coalesce(wanted, F.lit(0.0))).drop("total")
@@ -100,8 +131,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float) -> Data
         moved = new.agg(F.sum(F.abs(F.col("drawn") - F.col("before")))).first()[0] or 0.0
         now = new.drop("before")
         if moved <= TOLERANCE * budget:
-            break
-    return now.select(*cells.columns, "drawn")
+            return now
+    raise unsettled()
+
+
+def unsettled() -> ArithmeticError:
+    return ArithmeticError(f"the mixture did not settle in {MOST_ROUNDS} rounds of fitting")
 
 
 def draw(docs: DataFrame, share: float = SHARE, power: float = POWER) -> DataFrame:
