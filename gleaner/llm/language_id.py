@@ -204,8 +204,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those in which no language prevails.
 
-    Rows without a doc_id stay.
+    The network learns from all labelled documents. If there are none, only
+    documents without a letter are dropped. Rows without a doc_id stay.
     """
-    found = predict(docs, fit(docs.filter(~held_out())))
-    rejected = found.filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SCORE)).select("doc_id")
-    return docs.join(stored(rejected.distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    model = fit(docs)
+    if model:
+        rejected = predict(docs, model).filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SCORE))
+    else:
+        rejected = docs.filter(~has_letter("text"))
+    return docs.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
