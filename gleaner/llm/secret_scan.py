@@ -32,7 +32,7 @@ ORDINARY = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{4,19})(?![A-Za-z0-9+/_=-])"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SIZE = len(ALPHABET) + 1
 
-#: The models learn from a window of each of at most so many documents.
+#: The models learn from a window of each of at most so many different texts.
 SAMPLE_ROWS = 20_000
 WINDOW_CHARS = 2_000
 
@@ -87,16 +87,19 @@ def steps(token: Column) -> Column:
 def log_ratios(docs: DataFrame, rows: int = SAMPLE_ROWS) -> list[float]:
     """For each pair of characters, how much likelier the second follows the first in random strings.
 
-    Learned from windows of at most ``rows`` documents: values that the fixed
-    patterns find are labelled random, shorter words outside them ordinary. A pair
-    that is rare after its first character falls back on how common the second
-    is at all. Without any sample no token stands out.
+    Learned from windows of at most ``rows`` different texts, however many copies
+    each has: values that the fixed patterns find are labelled random, shorter
+    words outside them ordinary. A pair that is rare after its first character
+    falls back on how common the second is at all. Without any sample no token
+    stands out.
     Only the counts, at most two for each pair, reach the driver.
     """
     draw = F.xxhash64("text")
     begin = F.pmod(draw, F.greatest(F.length("text") - WINDOW_CHARS, F.lit(1))).cast("int") + 1
-    windows = docs.filter("text is not null").select(draw.alias("draw"), F.substr("text", begin, F.lit(WINDOW_CHARS)).alias("text"))
-    windows = windows.orderBy("draw", "text").limit(rows)
+    texts = docs.filter("text is not null")
+    last = texts.select(draw.alias("draw")).distinct().orderBy("draw").limit(rows).agg(F.max("draw")).first()[0]
+    # Copies share their window, so each task passes on one of them.
+    windows = texts.filter(draw <= F.lit(last)).select(draw.alias("draw"), F.substr("text", begin, F.lit(WINDOW_CHARS)).alias("text")).distinct()
     secrets = F.transform(fixed_patterns(F.col("text")), lambda s: s["value"])
     words = F.filter(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(1)), lambda w: ~F.exists("secrets", lambda s: F.contains(s, w)))
     labelled = windows.select("text", F.explode(F.array(secrets)).alias("secrets"))
