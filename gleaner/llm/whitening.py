@@ -9,6 +9,7 @@ unit variance in every component and no correlation.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,7 @@ def centred(rows: DataFrame, n: int, total: list[int]) -> DataFrame:
             apart = x.astype(whole) * n - np.array(total, whole)
             if int(np.abs(apart).max(initial=0)) ** 2 * len(total) >= 1 << 63:
                 apart = apart.astype(object)
-            deviation = pa.array([int(d) for d in (apart * apart).sum(axis=1)]).cast(pa.decimal128(38, 0))
+            deviation = pa.array([Decimal(int(d)) for d in (apart * apart).sum(axis=1)], pa.decimal128(38, 0))
             ends = pa.array(np.arange(0, x.size + 1, len(total), dtype=np.int32))
             lists = pa.ListArray.from_arrays(ends, pa.array((apart / n).astype(float).ravel()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("vec_id", "part", "place")), deviation, lists], names)

@@ -43,7 +43,7 @@ def test_equals_numpy(spark, monkeypatch, task_entries):
         sign = np.sign(own[3] * white[3, k])
         assert [own[i] * sign for i in range(90) if i != 7] == pytest.approx([white[i, k] for i in range(90) if i != 7])
         share = values[::-1][k] / values.sum()
-        assert {r.explained for r in got if r.component == k + 1} == {pytest.approx(share)}
+        assert [r.explained for r in got if r.component == k + 1] == pytest.approx([share] * n)
 
 
 def test_dimensions_without_variance(spark):
