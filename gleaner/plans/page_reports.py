@@ -8,13 +8,19 @@ landing in one task as raw rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions.urls import host_of
+from gleaner.sources.checkpoint import stored
 from gleaner.sources.config import Tables
 from gleaner.sources.pages import drop_replays, usable_pages, validate_pages
+from gleaner.sources.versions import Versions
+
+CURRENT_COLUMNS = ("url", "page_id", "fetched_at", "html")
+
+#: Parts of a newly made current-pages table. A merge rewrites whole parts.
+STORE_PARTS = 64
 
 
 def host_status_counts(pages: DataFrame) -> DataFrame:
@@ -49,53 +55,73 @@ def latest_page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return latest_snapshots(Tables(spark, folder).web_pages)
 
 
-def merge_pages(current: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Upsert arriving fetches into a current-pages table keyed by URL.
+def newest_per_url(pages: DataFrame) -> DataFrame:
+    """``url, last``: the greatest (fetched_at, page_id) of each URL's usable rows.
 
-    The newest usable row per URL by (fetched_at, page_id) wins, so merging
-    the same batch again, or batches in another order, gives the same table.
+    Reads no bodies; a URL fetched constantly is reduced in each task first.
     """
-    cols = ["url", "page_id", "fetched_at", "html"]
-    rows = current.select(*cols).unionByName(usable_pages(arriving).select(*cols))
-    return rows.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "html")).alias("_w")).select(
-        "url", "_w.page_id", "_w.fetched_at", "_w.html"
-    )
+    return usable_pages(pages).groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("last"))
 
 
-def merge_into_store(spark: SparkSession, store: str, arriving: DataFrame) -> DataFrame:
+def rows_at(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The pages that ``chosen`` (``url, last``) names, with their bodies, once each.
+
+    The narrow choice is written first, so that Spark knows its size and moves
+    no body where it is small.
+    """
+    wanted = stored(chosen.select(F.col("last.page_id").alias("page_id")))
+    found = usable_pages(drop_replays(pages)).join(wanted, "page_id", "left_semi")
+    return found.select(*CURRENT_COLUMNS)
+
+
+def merge_into_store(spark: SparkSession, store: str, arriving: DataFrame, parts: int = STORE_PARTS) -> DataFrame:
     """Merge arriving fetches into the current-pages table stored at ``store``.
 
-    The table keeps one folder per version (``version=N``); a merge reads the
-    newest version, merges, and appends the result as the next version, so a
-    version being read is never rewritten and a failed merge leaves the
-    previous version current. Returns the new current table.
+    A usable fetch replaces its URL's row if it is newer by (fetched_at,
+    page_id), so repeated batches change nothing and their order doesn't
+    matter. The table is split into ``parts`` by a hash of the URL, a number
+    that holds from the first merge on; only parts with new rows are written
+    again. A reader sees all of a merge or nothing. Returns the merged table.
     """
-    try:
-        versions = spark.read.parquet(store)
-        latest = versions.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        versions, latest = None, None
-    current = versions.where(F.col("version") == latest).drop("version") if latest is not None else empty_current(spark)
-    nxt = 0 if latest is None else latest + 1
-    merged = merge_pages(current, arriving).withColumn("version", F.lit(nxt))
-    merged.write.mode("append").partitionBy("version").parquet(store)
+    versions = Versions(spark, store)
+    parts = versions.parts or parts
+    part = F.pmod(F.xxhash64("url"), F.lit(parts)).cast("int")
+    known = read_parts(spark, versions).select("url", F.struct("fetched_at", "page_id").alias("known"))
+    newer = newest_per_url(arriving).join(known, "url", "left").where(F.col("known").isNull() | (F.col("last") > F.col("known")))
+    newer = stored(newer.select("url", "last", part.alias("part")))
+    touched = sorted(r["part"] for r in newer.select("part").distinct().collect())
+    if touched:
+        kept = read_parts(spark, versions, touched).join(newer.select("url"), "url", "left_anti")
+        merged = kept.select(*CURRENT_COLUMNS).unionByName(rows_at(arriving, newer)).withColumn("part", part)
+        version = versions.new()
+        merged.hint("rebalance", "part").write.partitionBy("part").parquet(versions.folder(version))
+        versions.switch(version, touched, parts)
     return read_store(spark, store)
 
 
+def read_parts(spark: SparkSession, versions: Versions, only: list[int] | None = None) -> DataFrame:
+    """The current rows of a stored table, of some parts or all."""
+    current = [(p, v) for p, v in sorted(versions.current.items()) if only is None or p in only]
+    if not current:
+        return empty_current(spark)
+    folders = [f"{versions.folder(v)}/part={p}" for p, v in current]
+    reader = spark.read.schema(empty_current(spark).schema).option("basePath", versions.data)
+    return reader.parquet(*folders).select(*CURRENT_COLUMNS)
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The newest version of a current-pages table written by ``merge_into_store``."""
-    versions = spark.read.parquet(store)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).drop("version")
+    """The current-pages table that ``merge_into_store`` keeps at ``store``."""
+    return read_parts(spark, Versions(spark, store))
 
 
 def empty_current(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "url string, page_id bigint, fetched_at timestamp, html string")
 
 
-def page_store_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """All of the page store merged into an empty current-pages table."""
-    return merge_pages(empty_current(spark), Tables(spark, folder).web_pages)
+def page_store_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The current page of every URL: all of the page store merged into the table at ``store``, or into an empty one."""
+    pages = Tables(spark, folder).web_pages
+    return merge_into_store(spark, store, pages) if store else rows_at(pages, newest_per_url(pages))
 
 
 def duplicate_bodies(pages: DataFrame) -> DataFrame:

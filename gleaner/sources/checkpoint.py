@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,3 +60,13 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
             raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gleaner-checkpoints-"))
         return spark.sparkContext.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the checkpoint folder and read from there.
+
+    Unlike after a checkpoint, Spark knows its size and can broadcast it where small.
+    """
+    path = f"{ensure_checkpoint_root(df.sparkSession)}/table-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,7 +1,8 @@
 """The contact ledger: an append-only list of addresses recorded by earlier runs.
 
 On storage the ledger is a folder of text files, one address per line and no
-header, so that appends never rewrite existing lines. Lines may carry stray
+header, so that appends never rewrite existing lines. A compacted ledger keeps
+its lines in versions below that folder. Lines may carry stray
 white space (including carriage returns), repeats and blanks; an *entry* is a
 line with surrounding white space removed, blanks dropped. Entries compare
 exactly and case-sensitively.
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.sources.checkpoint import cut_lineage
+from gleaner.sources.versions import Versions, is_missing
 
 
 def trim_white(c) -> Column:
@@ -33,18 +35,28 @@ def distinct_entries(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return entries_of(lines, line_col).groupBy("entry").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def lines_folder(spark: SparkSession, path: str) -> str:
+    """Where the lines of the ledger at ``path`` are: the folder itself until it is first compacted."""
+    versions = Versions(spark, path)
+    return versions.folder(versions.current[0]) if versions.current else path
+
+
 def read_ledger_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     """Ledger lines under ``path`` as column ``line``; an absent ledger is empty.
 
     ``fmt`` is ``text`` (one address per line) or ``parquet`` (one ``line``
     column).
     """
+    return read_lines(spark, lines_folder(spark, path), fmt)
+
+
+def read_lines(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
     try:
         if fmt == "parquet":
-            return spark.read.schema("line string").parquet(path)
-        return spark.read.text(path).withColumnRenamed("value", "line")
+            return spark.read.schema("line string").parquet(folder)
+        return spark.read.schema("line string").text(folder)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        if not is_missing(err):
             raise
         return spark.createDataFrame([], "line string")
 
@@ -67,15 +79,27 @@ def append_to_ledger(new: DataFrame, path: str, col: str = "email", fmt: str = "
     files are never rewritten; a missing ledger is created.
     """
     fixed = cut_lineage(new)
-    fixed.select(F.col(col).cast("string").alias("line")).write.mode("append").format(fmt).save(path)
+    lines = fixed.select(F.col(col).cast("string").alias("line"))
+    lines.write.mode("append").format(fmt).save(lines_folder(new.sparkSession, path))
     return fixed
 
 
-def compact_ledger(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Write the distinct entries of the ledger at ``source`` to a new ledger.
+def compact_ledger(spark: SparkSession, source: str, target: str | None = None, fmt: str = "text") -> DataFrame:
+    """Write the distinct entries of the ledger at ``source``, one a line, as column ``email``.
 
-    The source stays untouched; callers swap ``target`` in once it is written.
+    They replace the ledger's lines, or become a new ledger at ``target`` if
+    given. Readers see the old lines until all new ones are written; if the run
+    fails, or lines were appended meanwhile, the old ones stay.
     """
-    entries = entries_of(read_ledger_lines(spark, source)).distinct()
-    entries.write.mode("errorifexists").text(target)
-    return spark.read.text(target).withColumnRenamed("value", "email")
+    versions, old = Versions(spark, source), lines_folder(spark, source)
+    lines = read_lines(spark, old, fmt)
+    read = set(lines.inputFiles())
+    entries = entries_of(lines).distinct().withColumnRenamed("entry", "line")
+    version = versions.new()
+    written = target or versions.folder(version)
+    entries.write.mode("errorifexists").format(fmt).save(written)
+    if target is None:
+        if set(read_lines(spark, old, fmt).inputFiles()) != read:
+            raise RuntimeError(f"lines were appended to {source} while it was compacted; it stays as it was")
+        versions.switch(version, [0], 1)
+    return read_lines(spark, written, fmt).withColumnRenamed("line", "email")

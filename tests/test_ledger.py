@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from conftest import folder
 from gleaner.plans import contact_jobs as J
 from gleaner.plans.contact_reports import new_addresses_for_ledger
@@ -15,6 +17,7 @@ from gleaner.sources.ledger import (
     entries_of,
     read_ledger_lines,
 )
+from gleaner.sources.versions import Versions
 
 
 def seed_ledger(spark, tables: str, path: str):
@@ -119,3 +122,57 @@ def test_daily_harvest_appends_once(spark, scratch):
     assert emails and len(emails) == len(set(emails))
     assert read_ledger_lines(spark, path).count() == before + len(emails)
     assert J.harvest_into_ledger(spark, folder("sf0.01"), path).count() == 0
+
+
+def file_lines(spark, path):
+    return sorted(r.line for r in read_ledger_lines(spark, path).collect())
+
+
+def test_compaction_replaces_the_lines_once_complete(spark, scratch):
+    path = os.path.join(scratch, "ledger")
+    # Ledger lines made up for the test.
+    spark.createDataFrame([(" a@x.org\r",), ("a@x.org",), ("",), ("B@x.org",)], "line string").write.text(path)
+    open_before = read_ledger_lines(spark, path)
+    assert sorted(r.email for r in compact_ledger(spark, path).collect()) == ["B@x.org", "a@x.org"]
+    assert file_lines(spark, path) == ["B@x.org", "a@x.org"]
+    assert open_before.count() == 4  # a reader that began before still has the old lines
+    append_to_ledger(spark.createDataFrame([("c@x.org",)], "email string"), path)
+    append_to_ledger(spark.createDataFrame([("c@x.org",)], "email string"), path)
+    assert len(file_lines(spark, path)) == 4
+    compact_ledger(spark, path)
+    assert file_lines(spark, path) == ["B@x.org", "a@x.org", "c@x.org"]
+
+
+def test_failed_compaction_changes_nothing(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "ledger")
+    spark.createDataFrame([("a@x.org",), ("a@x.org",)], "line string").write.text(path)
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Versions, "switch", fail)
+        compact_ledger(spark, path)
+    assert file_lines(spark, path) == ["a@x.org", "a@x.org"]
+    append_to_ledger(spark.createDataFrame([("b@x.org",)], "email string"), path)
+    assert sorted(r.email for r in compact_ledger(spark, path).collect()) == ["a@x.org", "b@x.org"]
+
+
+def test_lines_appended_during_compaction_are_kept(spark, scratch, monkeypatch):
+    path, new = os.path.join(scratch, "ledger"), Versions.new
+    spark.createDataFrame([("a@x.org",)], "line string").write.text(path)
+
+    def append_first(self):
+        append_to_ledger(self.spark.createDataFrame([("late@x.org",)], "email string"), path)
+        return new(self)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Versions, "new", append_first)
+        compact_ledger(spark, path)
+    assert file_lines(spark, path) == ["a@x.org", "late@x.org"]
+
+
+def test_compacting_an_absent_ledger(spark, scratch):
+    path = os.path.join(scratch, "absent")
+    assert compact_ledger(spark, path).count() == 0
+    assert file_lines(spark, path) == []
