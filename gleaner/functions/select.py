@@ -150,3 +150,36 @@ def select_page(html, paths: dict, rows: tuple | None = None) -> Column:
         return pd.DataFrame(data)
 
     return _once(F.pandas_udf(run, schema))(_col(html))
+
+
+def select_by_layout(html, layout, layouts: dict, rows: dict) -> Column:
+    """One parse per page, reading only what its own layout has.
+
+    ``layout`` names each page's layout. ``layouts`` has the named paths of each,
+    ``rows`` for some also ``(container, row_tag, fields)`` as in ``select_rows``;
+    their fields must agree. The struct has an ``array<string>`` for every
+    name of any layout and ``_rows``; what a layout lacks is empty.
+    """
+    names = list(dict.fromkeys(name for paths in layouts.values() for name in paths))
+    fields = next((list(f) for _, _, f in rows.values()), [])
+    for path in [p for paths in layouts.values() for p in paths.values()] + [p for c, _, f in rows.values() for p in (c, *f.values())]:
+        _html.compile_path(path)
+
+    def run(pages: pd.Series, kinds: pd.Series) -> pd.DataFrame:
+        compiled = {kind: {n: _html.compile_path(p) for n, p in paths.items()} for kind, paths in layouts.items()}
+        out = {n: [] for n in [*names, "_rows"]}
+        for source, kind in zip(pages, kinds):
+            found, listed = {}, []
+            if isinstance(source, str) and source:
+                root = _html.parse_html(source)
+                found = {n: _html.select(root, path, source) for n, path in compiled.get(kind, {}).items()}
+                if kind in rows:
+                    container, row_tag, own = rows[kind]
+                    listed = _html.select_rows(root, container, row_tag, own, source, None)
+            for n in names:
+                out[n].append(found.get(n, []))
+            out["_rows"].append([{n: r[n] for n in [*fields, "_markup"]} for r in listed])
+        return pd.DataFrame(out)
+
+    schema = values_schema(dict.fromkeys(names)).add("_rows", rows_schema(dict.fromkeys(fields)))
+    return _once(F.pandas_udf(run, schema))(_col(html), _col(layout))

@@ -11,6 +11,10 @@ from gleaner.functions.urls import fill_template, form_encode
 from gleaner.sources.config import Site
 
 
+#: Numbers that a page's fan-out makes at a time.
+RUN = 10_000
+
+
 def template_regex(template: str) -> str:
     """A regular expression matching URLs made from ``template``.
 
@@ -47,12 +51,23 @@ def keyword_seeds(site: Site, keywords: DataFrame, region_host: Column | None =
     return keywords.select(F.col("keyword_id").cast("bigint").alias("keyword_id"), url.alias("url"))
 
 
+def count_up(df: DataFrame, count: Column, name: str) -> DataFrame:
+    """Each row once for every number from 1 to ``count``, in runs of ``RUN`` numbers.
+
+    A single array of all numbers could exhaust a task where a pager is corrupt.
+    """
+    runs = F.sequence(F.lit(0).cast("bigint"), F.floor((count - 1) / RUN))
+    first = F.col("_run") * RUN + 1
+    numbers = F.sequence(first, F.least(count.cast("bigint"), first + (RUN - 1)))
+    counted = df.where(count >= 1).withColumn("_run", F.explode(runs)).withColumn(name, F.explode(numbers))
+    return counted.drop("_run")
+
+
 def page_number_fanout(df: DataFrame, count_col: str, url_col: str = "url") -> DataFrame:
     """``url&page=i`` for i = 1..N; a missing or non-positive N gives no rows."""
-    n = F.col(count_col)
     return (
-        df.where(n >= 1)
-        .withColumn("page_number", F.explode(F.sequence(F.lit(1), n)))
+        count_up(df, F.col(count_col), "page_number")
+        .withColumn("page_number", F.col("page_number").cast("int"))
         .withColumn("page_url", F.concat(F.col(url_col), F.lit("&page="), F.col("page_number").cast("string")))
     )
 
@@ -65,8 +80,9 @@ def offset_fanout(df: DataFrame, total_col: str, step: int, url_col: str = "url"
     """
     total = F.col(total_col)
     return (
-        df.where(total > step)
-        .withColumn("result_offset", F.explode(F.sequence(F.lit(0), total - 1, F.lit(step))))
+        count_up(df.where(total > step), F.ceil(total / step), "_nth")
+        .withColumn("result_offset", ((F.col("_nth") - 1) * step).cast("int"))
+        .drop("_nth")
         .withColumn(
             "page_url",
             F.when(F.col("result_offset") == 0, F.col(url_col)).otherwise(

@@ -22,11 +22,8 @@ CONTACT_SHAPES = ("dated_search", "paged_search", "inline_board", "classifieds",
 
 
 def pick_site(tables: Tables, shape: str, site_name: str | None = None) -> Site:
-    """The named site, or the site with the smallest id of the given layout."""
-    for s in tables.sites():
-        if (site_name is None and s.shape == shape) or s.site_name == site_name:
-            return s
-    raise KeyError(f"no site for layout {shape!r}")
+    """The named site, or else the main one of the given layout."""
+    return tables.site(site_name) if site_name else tables.main_site(shape)
 
 
 def run_site_job(tables: Tables, site: Site, entries: DataFrame, as_of=DEFAULT_AS_OF, days_back: int = 0) -> DataFrame:

@@ -127,7 +127,7 @@ def allowed_rule_links(pages: DataFrame, site: Site) -> DataFrame:
 
 def allow_rule_links(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    site = next(s for s in t.sites() if s.shape == "directory")
+    site = t.main_site("directory")
     return allowed_rule_links(t.web_pages, site)
 
 

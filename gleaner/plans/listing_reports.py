@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions.dates import (
@@ -30,6 +30,7 @@ from gleaner.functions.urls import (
 )
 from gleaner.operators.listings import aligned_rows, zipped_pairs
 from gleaner.operators.routing import bad_date_route, count_route, reply_url_rewrite
+from gleaner.operators.runs import unbroken_runs
 from gleaner.operators.seeds import at_seeds, keyword_seeds, offset_fanout, template_regex
 from gleaner.plans.contact_jobs import DEFAULT_AS_OF
 from gleaner.plans.contacts import (
@@ -54,7 +55,7 @@ from gleaner.plans.contacts import (
     search_pages,
     site_pages,
 )
-from gleaner.sources.checkpoint import cut_lineage
+from gleaner.sources.checkpoint import cut_lineage, stored
 from gleaner.sources.config import Site, Tables
 from gleaner.sources.ledger import drop_known, entries_of
 from gleaner.sources.pages import usable_pages
@@ -79,7 +80,7 @@ BACKFILL_LAST_DAY = "2024-01-28"
 
 
 def _site(t: Tables, shape: str) -> Site:
-    return next(s for s in t.sites() if s.shape == shape)
+    return t.main_site(shape)
 
 
 def _domains(site: Site):
@@ -409,17 +410,18 @@ def detail_page_dates(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- records and generic selection
 
 
-def office_records(pages: DataFrame, site: Site) -> DataFrame:
-    """One record per detail page linked from the directory index and allowed by its rule."""
+def office_records(pages: DataFrame, site: Site, keep=("page_id", "url")) -> DataFrame:
+    """One record per detail page linked from the directory index and allowed by its rule,
+    with the page's ``keep`` columns."""
     index = usable_pages(pages).where(F.col("url").isin(list(site.start_urls)))
     links = index.select("url", F.explode(select_values("html", {"a": "//a/@href"})["a"]).alias("href"))
     targets = links.select(resolve_url(F.col("url"), F.col("href")).alias("url"))
-    keep = within_domains(host_of("url"), _domains(site))
+    allowed = within_domains(host_of("url"), _domains(site))
     if site.allow_pattern:
-        keep = keep & F.col("url").rlike(site.allow_pattern)
-    details = site_pages(pages, site).where(keep)
-    sel = details.select("page_id", "url", select_values("html", OFFICE_RECORD_PATHS).alias("_r"))
-    records = sel.select("page_id", "url", *[F.col("_r." + k).alias(k) for k in OFFICE_RECORD_PATHS])
+        allowed = allowed & F.col("url").rlike(site.allow_pattern)
+    details = site_pages(pages, site).where(allowed)
+    sel = details.select(*keep, select_values("html", OFFICE_RECORD_PATHS).alias("_r"))
+    records = sel.select(*keep, *[F.col("_r." + k).alias(k) for k in OFFICE_RECORD_PATHS])
     return at_seeds(records.dropDuplicates(["page_id"]), targets)
 
 
@@ -428,6 +430,34 @@ def office_directory_records(spark: SparkSession, folder: str) -> DataFrame:
     return office_records(t.web_pages, _site(t, "directory"))
 
 
+def record_history(records: DataFrame) -> DataFrame:
+    """Every version of each record, numbered from 1, with the time it held.
+
+    ``records`` have ``url, page_id, fetched_at`` and the record's lists. A
+    version lasts as long as successive fetches bring the same lists.
+    """
+    fields = list(OFFICE_RECORD_PATHS)
+    records = stored(records)
+    state = F.sha2(F.to_json(F.struct(*fields)), 256).alias("state")
+    runs = unbroken_runs(records.select("url", "fetched_at", "page_id", state), "url")
+    in_time = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    versions = runs.select(
+        "url",
+        "page_id",
+        F.row_number().over(in_time).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_time).alias("valid_to"),
+        F.col("rows").alias("fetches"),
+    )
+    return versions.join(records.select("page_id", *fields), "page_id").select("url", "version", "valid_from", "valid_to", "fetches", *fields)
+
+
+def office_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of every film office's record, one row for each version."""
+    t = Tables(spark, folder)
+    return record_history(office_records(t.web_pages, _site(t, "directory"), keep=("page_id", "url", "fetched_at")))
+
+
 def write_records(records: DataFrame, path: str, fmt: str = "json") -> None:
     """Write records unchanged (JSON lines by default) to a new output folder."""
     records.write.mode("errorifexists").format(fmt).save(path)

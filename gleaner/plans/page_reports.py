@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions.urls import host_of
+from gleaner.operators.runs import unbroken_runs
 from gleaner.sources.checkpoint import stored
 from gleaner.sources.config import Tables
 from gleaner.sources.pages import drop_replays, usable_pages, validate_pages
@@ -124,6 +125,35 @@ def page_store_merge(spark: SparkSession, folder: str, store: str | None = None)
     return merge_into_store(spark, store, pages) if store else rows_at(pages, newest_per_url(pages))
 
 
+def response_runs(pages: DataFrame) -> DataFrame:
+    """``page_id, url, http_status, fetched_at, last_fetched_at, fetches``: one row for each
+    unbroken run of fetches of a URL that brought the same response.
+
+    Bodies are compared by their digests and never shuffled.
+    """
+    response = F.struct("http_status", "content_type", F.sha2("html", 256).alias("body"), F.length("html").alias("length"))
+    narrow = pages.select("page_id", "url", "fetched_at", response.alias("state")).dropDuplicates(["page_id"])
+    runs = unbroken_runs(narrow, "url")
+    return runs.select("page_id", "url", "state.http_status", "fetched_at", "last_fetched_at", F.col("rows").alias("fetches"))
+
+
+def page_store_compact(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Successive equal fetches of a URL as one row with its time span.
+
+    With ``out``, the compacted store is written there, content types and
+    bodies included; only each run's first row is read for its body. The old
+    store stays as it is.
+    """
+    pages = Tables(spark, folder).web_pages
+    runs = response_runs(pages)
+    if out is None:
+        return runs
+    runs = stored(runs)
+    bodies = drop_replays(pages).join(runs.select("page_id", "last_fetched_at", "fetches"), "page_id")
+    bodies.select(*pages.columns, "last_fetched_at", "fetches").write.mode("errorifexists").parquet(out)
+    return runs
+
+
 def duplicate_bodies(pages: DataFrame) -> DataFrame:
     """Bodies served at two or more distinct URLs.
 

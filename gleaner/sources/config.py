@@ -18,6 +18,16 @@ from gleaner.sources.package import ship_package
 from gleaner.sources.pages import read_pages
 
 
+MAIN_SITES = {
+    "dated_search": "reelcall",
+    "paged_search": "crewhub",
+    "inline_board": "northreel",
+    "classifieds": "gigslist",
+    "undated_search": "stagecareers",
+    "directory": "filmoffices",
+}
+
+
 @dataclass(frozen=True)
 class Site:
     site_id: int
@@ -85,6 +95,14 @@ class Tables:
                 return s
         raise KeyError(f"no site named {name!r}")
 
+    def main_site(self, shape: str) -> Site:
+        """The site that a layout's jobs and reports are about: the one in
+        ``MAIN_SITES``, or the layout's site with the smallest id."""
+        own = [s for s in self.sites() if s.shape == shape]
+        if not own:
+            raise KeyError(f"no site for layout {shape!r}")
+        return next((s for s in own if s.site_name == MAIN_SITES.get(shape)), own[0])
+
 
 def load_sites(job_sites: DataFrame) -> list[Site]:
     """Read the site configuration, a few lines a site written by hand, to the driver."""

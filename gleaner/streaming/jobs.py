@@ -155,7 +155,7 @@ def stream_new_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_inline_board_contacts(spark: SparkSession, folder: str, as_of="2024-01-15") -> DataFrame:
     t = Tables(spark, folder)
-    site = next(s for s in t.sites() if s.shape == "inline_board")
+    site = t.main_site("inline_board")
     work = work_folder(spark, "stream-board-contacts")
     run_board_contacts(_pages_of(spark, folder), site, entries_of(t.contact_ledger), as_of, f"{work}/out", f"{work}/checkpoint")
     return spark.read.text(f"{work}/out").withColumnRenamed("value", "email")
