@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleaner.functions.dates import as_date
 from gleaner.plans.contacts import classifieds, dated_search, inline_board, paged_search, undated_search
 from gleaner.sources.checkpoint import cut_lineage
 from gleaner.sources.config import Site, Tables
@@ -29,6 +30,8 @@ def pick_site(tables: Tables, shape: str, site_name: str | None = None) -> Site:
 def run_site_job(tables: Tables, site: Site, entries: DataFrame, as_of=DEFAULT_AS_OF, days_back: int = 0) -> DataFrame:
     """The contact job the site's layout names, as ``email`` rows (plus details)."""
     pages, kws = tables.web_pages, tables.search_keywords
+    if days_back and site.shape not in ("inline_board", "undated_search"):
+        as_of = F.date_sub(as_date(as_of), days_back)
     if site.shape == "dated_search":
         return dated_search(pages, site, kws, entries, as_of)
     if site.shape == "paged_search":
@@ -114,7 +117,7 @@ def daily_contact_harvest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
 
 
 def site_contacts_by_config(
-    spark: SparkSession, folder: str, site_id: int = 1, as_of=DEFAULT_AS_OF, ledger=None
+    spark: SparkSession, folder: str, site_id: int = 1, as_of=DEFAULT_AS_OF, ledger=None, days_back: int = 0
 ) -> DataFrame:
     """Run the contact job named by one site's layout; no rows for an unknown
     site id or a layout without a contact job."""
@@ -122,7 +125,7 @@ def site_contacts_by_config(
     site = next((s for s in t.sites() if s.site_id == site_id), None)
     if site is None or site.shape not in CONTACT_SHAPES:
         return spark.createDataFrame([], "email string")
-    return run_site_job(t, site, ledger_entries_for(t, ledger), as_of).select("email")
+    return run_site_job(t, site, ledger_entries_for(t, ledger), as_of, days_back).select("email")
 
 
 def harvest_into_ledger(spark: SparkSession, folder: str, ledger: str, as_of=DEFAULT_AS_OF, fmt: str = "text") -> DataFrame:

@@ -44,10 +44,10 @@ from gleaner.operators.seeds import (
     template_regex,
     with_each_keyword,
 )
-from gleaner.sources.checkpoint import cut_lineage
+from gleaner.sources.checkpoint import stored
 from gleaner.sources.config import Site
 from gleaner.sources.ledger import drop_known
-from gleaner.sources.pages import on_site, usable_pages
+from gleaner.sources.pages import likely_at, on_site, usable_pages
 
 # Layout paths of the dated-search results: rows under the results wrapper.
 DATED_ROWS = '//*[@id="resultswrapper"]/section/div/div/div/div'
@@ -254,39 +254,31 @@ def pager_values(pages: DataFrame, keep=("page_id", "url", "fetched_at")) -> Dat
 
 
 def classifieds_facts(pages: DataFrame, site: Site) -> DataFrame:
-    """Everything the classifieds job reads from a page, from one parse per page.
+    """What the site's directory and result pages say, from one parse of each.
 
-    Per usable page of the site: pager total and row range, result rows
-    (first link and first date text of each), the detail-page date and the
-    reply form's first value, plus region links of directory pages. The
-    result is narrow (no HTML) and is cut from its lineage, so every later
-    step joins small rows instead of re-reading or shuffling page bodies.
+    Pager total and row range, result rows (first link and first date text of
+    each) and the region links of directory pages. Posting and reply pages,
+    most of the site, are left to the steps that know which ones they need.
+    The result is narrow (no HTML) and is cut from its lineage.
     """
-    paths = {"total": CL_TOTAL, "range": CL_RANGE, "p3": CL_DETAIL_P3, "p2": CL_DETAIL_P2,
-             "reply": CL_REPLY_VALUE, "regions": CL_REGIONS}
-    sel = site_pages(pages, site).select(
-        "page_id", "url", "fetched_at", select_page("html", paths, rows=(CL_ROWS, "p", CL_ROW_FIELDS, None)).alias("_f")
-    )
+    result_page = template_regex(site.search_template).removesuffix("$") + r"(&s=\d+)?$"
+    read = site_pages(pages, site).where(F.col("url").isin(list(site.start_urls)) | F.col("url").rlike(result_page))
+    paths = {"total": CL_TOTAL, "range": CL_RANGE, "regions": CL_REGIONS}
+    sel = read.select("page_id", "url", select_page("html", paths, rows=(CL_ROWS, "p", CL_ROW_FIELDS, None)).alias("_f"))
     first_range = F.get("_f.range", 0)
     a = F.regexp_extract(first_range, r"(\d+)\D+(\d+)", 1)
     b = F.regexp_extract(first_range, r"(\d+)\D+(\d+)", 2)
-    p3 = first_match_in("_f.p3", DATE_ISO)
-    p2 = first_match_in("_f.p2", DATE_ISO)
     facts = sel.select(
         "page_id",
         "url",
-        "fetched_at",
         F.regexp_replace(F.get("_f.total", 0), r"^\s+|\s+$", "").try_cast("int").alias("total"),
         F.when(a != "", b.try_cast("int") - a.try_cast("int") + 1).alias("range_rows"),
         F.transform(
             "_f._rows", lambda r: F.struct(F.get(r["hrefs"], 0).alias("href"), F.get(r["dates"], 0).alias("date_raw"))
         ).alias("rows"),
-        parse_iso(F.coalesce(p3, p2)).alias("detail_posted"),
-        F.when(p3.isNotNull(), F.lit("p3")).when(p2.isNotNull(), F.lit("p2")).alias("detail_source"),
-        F.get("_f.reply", 0).alias("reply_value"),
         F.col("_f.regions").alias("region_links"),
     )
-    return cut_lineage(facts.dropDuplicates(["page_id"]))
+    return stored(facts.dropDuplicates(["page_id"]))
 
 
 def regional_hosts_from(facts: DataFrame, site: Site) -> DataFrame:
@@ -354,15 +346,14 @@ def classifieds(pages: DataFrame, site: Site, keywords: DataFrame, entries: Data
     rows = allowed_targets(rows, site)
     dated = rows.where(F.col("posted") == day).select("target")
     undated = rows.where(F.col("posted").isNull()).select(F.col("target").alias("url"))
-    recovered = (
-        facts.join(undated, "url", "left_semi")
-        .where(F.col("detail_posted") == day)
-        .select(F.col("url").alias("target"))
-    )
-    targets = dated.unionByName(recovered)
+    own = site_pages(pages, site)
+    recovered = detail_dates(own.where(likely_at(undated))).where(F.col("posted") == day)
+    recovered = recovered.join(undated, "url", "left_semi").select(F.col("url").alias("target"))
+    targets = stored(dated.unionByName(recovered).distinct())
     replies = targets.select(
         F.concat(F.lit("http://"), host_of("target"), F.lit("/reply/"), last_segment_id("target")).alias("url")
     )
-    values = facts.join(replies, "url", "left_semi").select(F.col("reply_value").alias("email"))
-    found = values.where(F.col("email").isNotNull()).distinct()
+    value = F.get(select_values("html", {"v": CL_REPLY_VALUE})["v"], 0)
+    values = own.where(likely_at(replies)).select("url", value.alias("email")).join(replies, "url", "left_semi")
+    found = values.where(F.col("email").isNotNull()).select("email").distinct()
     return drop_known(found, entries)

@@ -137,20 +137,20 @@ def response_runs(pages: DataFrame) -> DataFrame:
     return runs.select("page_id", "url", "state.http_status", "fetched_at", "last_fetched_at", F.col("rows").alias("fetches"))
 
 
-def page_store_compact(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def page_store_compact(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Successive equal fetches of a URL as one row with its time span.
 
-    With ``out``, the compacted store is written there, content types and
+    With ``store``, the compacted store is written there, content types and
     bodies included; only each run's first row is read for its body. The old
     store stays as it is.
     """
     pages = Tables(spark, folder).web_pages
     runs = response_runs(pages)
-    if out is None:
+    if store is None:
         return runs
     runs = stored(runs)
     bodies = drop_replays(pages).join(runs.select("page_id", "last_fetched_at", "fetches"), "page_id")
-    bodies.select(*pages.columns, "last_fetched_at", "fetches").write.mode("errorifexists").parquet(out)
+    bodies.select(*pages.columns, "last_fetched_at", "fetches").write.mode("errorifexists").parquet(store)
     return runs
 
 
@@ -200,8 +200,10 @@ def ingest_report(pages: DataFrame) -> DataFrame:
     return checked.dropDuplicates(["page_id"])
 
 
-def page_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_report(Tables(spark, folder).web_pages)
+def page_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The checks of every stored page. With ``store``, clean and failing pages are also written there."""
+    pages = Tables(spark, folder).web_pages
+    return ingest_pages(pages, store) if store else ingest_report(pages)
 
 
 def ingest_pages(pages: DataFrame, out: str) -> DataFrame:

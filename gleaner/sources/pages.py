@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 from gleaner.functions.urls import host_of, web_host_of
 from gleaner.sources.checkpoint import ensure_checkpoint_root
 
+#: Size of the filter that ``likely_at`` makes.
+FILTER_BITS = 1 << 20
+
 PAGE_SCHEMA = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
@@ -66,6 +69,23 @@ def on_site(pages: DataFrame, domains) -> DataFrame:
     return pages.where(cond)
 
 
+def likely_at(urls: DataFrame) -> Column:
+    """A condition on pages that holds at every ``url`` of ``urls`` and at few others.
+
+    It picks the pages to parse without a join that would move their bodies.
+    The URLs set bits of a filter whose size is fixed, so beyond a million or
+    so more pages pass, but none is missed. Join the exact URLs afterwards.
+    """
+    place = F.pmod(F.xxhash64("url"), F.lit(FILTER_BITS))
+    word, bit = (place / 64).cast("int"), (place % 64).cast("int")
+    marks = urls.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("mark"))
+    words = [0] * (FILTER_BITS // 64)
+    for at, mark in marks.groupBy("word").agg(F.bit_or("mark")).collect():
+        words[at] = mark
+    bits = F.get(F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>"), word)
+    return F.call_function("shiftrightunsigned", bits, bit).bitwiseAND(F.lit(1)) == 1
+
+
 # Checks a stored page must pass before jobs use it, in the order they are
 # reported: a usable http(s) URL, a success status, a body, an HTML content type.
 def ingest_reason() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from conftest import folder, spark_rows
 from gleaner import cli
 from gleaner.plans import contact_jobs as J
+from gleaner.plans.page_reports import clean_pages, read_store
 from gleaner.sources.config import Tables
 from gleaner.sources.ledger import read_ledger_lines
 
@@ -55,3 +57,47 @@ def test_nothing_is_appended_where_the_result_cannot_be_written(spark, scratch):
 def test_a_job_without_a_ledger_refuses_one(scratch):
     with pytest.raises(SystemExit):
         cli.main(["run", "page_links_report", "--tables", folder("sf0.001"), "--out", scratch, "--ledger", scratch])
+
+
+LEDGER_JOBS = sorted(name for name, fn in cli.jobs().items() if "ledger" in inspect.signature(fn).parameters)
+
+
+@pytest.mark.parametrize("job", LEDGER_JOBS)
+def test_no_address_is_appended_twice(spark, scratch, job):
+    ledger = os.path.join(scratch, "ledger")
+    args = ["run", job, "--tables", folder("sf0.001"), "--ledger", ledger]
+    assert cli.main(args) == 0
+    lines = [r.line for r in read_ledger_lines(spark, ledger).collect()]
+    assert len(lines) == len(set(lines))
+    assert cli.main(args) == 0
+    assert sorted(r.line for r in read_ledger_lines(spark, ledger).collect()) == sorted(lines)
+
+
+def test_site_and_days_back(spark, scratch):
+    site, out = Tables(spark, folder("sf0.01")).main_site("paged_search"), os.path.join(scratch, "out")
+    args = ["run", "site_contacts_by_config", "--tables", folder("sf0.01"), "--out", out]
+    assert cli.main([*args, "--site-id", str(site.site_id), "--as-of", "2024-01-17", "--days-back", "2"]) == 0
+    want = spark_rows(J.paged_search_contacts(spark, folder("sf0.01")).select("email"))
+    assert spark_rows(spark.read.parquet(out)) == want
+    assert want
+
+
+def test_maintenance_jobs_write_their_store(spark, scratch):
+    def run(job, store):
+        assert cli.main(["run", job, "--tables", folder("odd"), "--store", os.path.join(scratch, store)]) == 0
+        return os.path.join(scratch, store)
+
+    assert read_store(spark, run("page_store_merge", "current")).count() > 0
+    pages = clean_pages(spark, run("page_ingest", "ingested"))
+    assert "html" in pages.columns
+    assert pages.count() > 0
+    assert "last_fetched_at" in spark.read.parquet(run("page_store_compact", "compacted")).columns
+    Tables(spark, folder("odd")).contact_ledger.select("line").write.text(f"{scratch}/ledger")
+    run("ledger_compact", "ledger")
+    lines = [r.line for r in read_ledger_lines(spark, f"{scratch}/ledger").collect()]
+    assert len(lines) == len(set(lines)) > 0
+
+
+def test_a_place_to_write_to_is_needed():
+    with pytest.raises(SystemExit):
+        cli.main(["run", "page_ingest", "--tables", folder("odd")])
