@@ -34,7 +34,7 @@ PAGE_SCHEMA = T.StructType(
 )
 
 
-def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_pages(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Read stored pages (Parquet or JSON lines) with the declared schema."""
     return spark.read.schema(PAGE_SCHEMA).format(fmt).load(path)
 

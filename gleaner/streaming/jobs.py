@@ -12,6 +12,8 @@ keeps (one small entry per distinct address or page id).
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,11 @@ from gleaner.functions.dates import as_date
 from gleaner.functions.patterns import EMAIL_FULL, linear
 from gleaner.functions.urls import host_of
 from gleaner.plans.contacts import board_rows
-from gleaner.sources.checkpoint import ensure_checkpoint_root
+from gleaner.sources.checkpoint import ensure_checkpoint_root, stored
 from gleaner.sources.config import Site, Tables
 from gleaner.sources.ledger import drop_known, entries_of
-from gleaner.sources.pages import PAGE_SCHEMA, is_usable, validate_pages
+from gleaner.sources.pages import PAGE_SCHEMA, is_usable, read_pages, validate_pages
+from gleaner.sources.versions import Versions
 
 
 def page_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,25 +83,57 @@ def run_board_contacts(pages, site, entries, as_of, out: str, checkpoint: str, a
     return _run(writer, available_now)
 
 
-def run_page_ingest(pages: DataFrame, clean: str, quarantine: str, checkpoint: str, available_now: bool = True):
-    """Validate pages as they arrive into a clean table and a quarantine.
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, so it may outgrow an executor's memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
-    Two file-sink queries share the source; each keeps the page ids it has
-    written in its own state, so a replay arriving later is not written again.
+
+def run_page_ingest(pages: DataFrame, store: str, checkpoint: str, available_now: bool = True):
+    """Validate pages as they arrive and add them to the clean pages or the quarantine at ``store``.
+
+    ``pages`` comes from ``page_stream``. Only page ids and places of rows go
+    through the stream's state and shuffle; it tells which row of each id came
+    first. Each batch then reads its files again and writes all other rows but
+    the replays. A batch repeated after a failure replaces what it had written,
+    so no page is written twice or lost. Read the result with ``ingested_pages``.
     """
-    checked = validate_pages(pages).dropDuplicates(["page_id"])
-    good = checked.where("valid").drop("valid", "reason")
-    bad = checked.where("NOT valid").drop("valid")
-    queries = []
-    for df, path, name in ((good, clean, "clean"), (bad, quarantine, "quarantine")):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .outputMode("append")
-        )
-        queries.append(_run(writer, available_now))
-    return queries
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    first = pages.select("page_id", *place).dropDuplicates(["page_id"])
+
+    def write(batch: DataFrame, epoch: int):
+        spark = batch.sparkSession
+        chosen = stored(batch)
+        files = [unquote(r["file"]) for r in chosen.select("file").distinct().collect()]
+        if not files:
+            return
+        arrived = read_pages(spark, files)
+        replays = stored(arrived.select(*place).join(chosen, ["file", "row"], "left_anti"))
+        kept = validate_pages(arrived.select("*", *place)).join(replays, ["file", "row"], "left_anti").drop("file", "row")
+        versions = Versions(spark, store)
+        version = versions.new()
+        kept.withColumn("part", F.lit(epoch)).write.partitionBy("part", "valid").parquet(versions.folder(version))
+        versions.switch(version, [epoch], 1)
+
+    with state_on_disk(pages.sparkSession):
+        return _run(first.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+
+
+def ingested_pages(spark: SparkSession, store: str) -> DataFrame:
+    """All pages that ``run_page_ingest`` wrote, with ``host``, ``valid`` and ``reason`` (null for valid ones)."""
+    versions = Versions(spark, store)
+    schema = T.StructType([*PAGE_SCHEMA.fields, T.StructField("host", T.StringType()), T.StructField("reason", T.StringType())])
+    folders = [f"{versions.folder(v)}/part={epoch}" for epoch, v in versions.current.items()]
+    if not folders:
+        return spark.createDataFrame([], schema.add("valid", T.BooleanType()))
+    rows = spark.read.schema(schema.add("valid", T.BooleanType())).option("basePath", versions.data).parquet(*folders)
+    return rows.drop("version", "part")
 
 
 def host_counts_stream(pages: DataFrame) -> DataFrame:
@@ -162,16 +197,10 @@ def stream_inline_board_contacts(spark: SparkSession, folder: str, as_of="2024-0
 
 
 def stream_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the page table once through the ingest job; return the checks of what it wrote."""
     work = work_folder(spark, "stream-page-ingest")
-    run_page_ingest(_pages_of(spark, folder), f"{work}/clean", f"{work}/quarantine", f"{work}/checkpoint")
-    clean_schema = T.StructType(PAGE_SCHEMA.fields + [T.StructField("host", T.StringType())])
-    bad_schema = T.StructType(clean_schema.fields + [T.StructField("reason", T.StringType())])
-    clean = spark.read.schema(clean_schema).parquet(f"{work}/clean")
-    bad = spark.read.schema(bad_schema).parquet(f"{work}/quarantine")
-    cols = ["page_id", "url", "host", "fetched_at"]
-    return clean.select(*cols, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).unionByName(
-        bad.select(*cols, F.lit(False).alias("valid"), "reason")
-    )
+    run_page_ingest(_pages_of(spark, folder), f"{work}/pages", f"{work}/checkpoint")
+    return ingested_pages(spark, f"{work}/pages").select("page_id", "url", "host", "fetched_at", "valid", "reason")
 
 
 def stream_host_page_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import folder, spark_rows
@@ -62,17 +64,35 @@ def test_board_stream_equals_batch(spark, scratch):
 def test_ingest_stream_writes_each_page_once(spark, scratch):
     src, incoming = os.path.join(scratch, "parts"), os.path.join(scratch, "incoming")
     split_pages(spark, "odd", src, 3)
-    clean, bad, ckpt = (os.path.join(scratch, n) for n in ("clean", "bad", "ckpt"))
+    store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
     for i in range(3):
         arrive(src, incoming, i)
-        S.run_page_ingest(S.page_stream(spark, incoming), clean, bad, ckpt)
-    good = spark.read.parquet(clean).select("page_id")
-    quarantined = spark.read.parquet(bad).select("page_id", "reason")
-    ids = [r.page_id for r in good.union(quarantined.select("page_id")).collect()]
-    assert len(ids) == len(set(ids))
-    want = ingest_report(Tables(spark, folder("odd")).web_pages)
-    assert set(ids) == {r.page_id for r in want.collect()}
-    assert spark_rows(quarantined) == spark_rows(want.where("NOT valid").select("page_id", "reason"))
+        S.run_page_ingest(S.page_stream(spark, incoming), store, ckpt)
+    written = S.ingested_pages(spark, store)
+    pages = Tables(spark, folder("odd")).web_pages
+    assert spark_rows(written.select("page_id", "url", "host", "fetched_at", "valid", "reason")) == spark_rows(ingest_report(pages))
+    assert spark_rows(written.select(pages.columns)) == spark_rows(pages.dropDuplicates(["page_id"]))
+
+
+def test_ingest_repeats_a_failed_batch(spark, scratch, monkeypatch):
+    src, incoming = os.path.join(scratch, "parts"), os.path.join(scratch, "incoming")
+    split_pages(spark, "odd", src, 2)
+    store, ckpt, switch = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt"), S.Versions.switch
+    arrive(src, incoming, 0)
+    S.run_page_ingest(S.page_stream(spark, incoming), store, ckpt)
+    before = S.ingested_pages(spark, store).count()
+    arrive(src, incoming, 1)
+
+    def stop_late(self, *args):
+        switch(self, *args)
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(S.Versions, "switch", stop_late)
+        S.run_page_ingest(S.page_stream(spark, incoming), store, ckpt)
+    S.run_page_ingest(S.page_stream(spark, incoming), store, ckpt)
+    ids = [r.page_id for r in S.ingested_pages(spark, store).select("page_id").collect()]
+    assert before < len(ids) == len(set(ids)) == Tables(spark, folder("odd")).web_pages.select("page_id").distinct().count()
 
 
 def test_host_counts_stream_counts_replays_once(spark, scratch):
