@@ -19,7 +19,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from gleaner.plans import contact_jobs, contact_reports, link_reports, listing_reports, page_reports, postings
+from gleaner.plans import contact_jobs, contact_reports, link_reports, listing_health, listing_reports, page_reports, postings
 from gleaner.sources.checkpoint import cut_lineage
 from gleaner.sources.ledger import append_to_ledger
 from gleaner.streaming import jobs as streaming

@@ -27,6 +27,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 # Elements that never have content.
@@ -76,6 +77,29 @@ class Element:
         self.end = start
 
 
+ATTRIBUTE = re.compile(r"""[\s/]*([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z][a-zA-Z0-9]*)(;?)(=?))")
+
+
+def attributes(tag: str) -> list:
+    """Names and decoded values of a start tag's attributes.
+
+    In an attribute a named reference counts only with its semicolon, or where
+    neither a letter, a digit nor ``=`` follows: ``?a=1&copy=2`` stays as it is.
+    The standard parser's answer depends on the Python version.
+    """
+    begin = re.match(r"<[^\s/>]+", tag).end()
+    found = ATTRIBUTE.findall(tag, begin)
+    return [(name.lower(), REFERENCE.sub(decode_reference, double or single or bare)) for name, double, single, bare in found]
+
+
+def decode_reference(found: re.Match) -> str:
+    name, closed, equals = found.groups()
+    if name is None or (closed and name + ";" in html5):
+        return unescape(found.group().removesuffix("=")) + (equals or "")
+    return found.group() if closed or equals or name not in html5 else html5[name]
+
+
 class _TreeBuilder(HTMLParser):
     # Newer parsers read these elements as text themselves; here it is done below.
     RCDATA_CONTENT_ELEMENTS = ()
@@ -134,6 +158,9 @@ class _TreeBuilder(HTMLParser):
             i = self._find_open(kinds, boundary)
             if i > 0:
                 self._close_through(i, at)
+        source = self.get_starttag_text() or ""
+        if "&" in source:
+            attrs = attributes(source)
         values = {}
         for name, value in attrs:
             if name not in values:

@@ -44,6 +44,7 @@ from gleaner.plans.contacts import (
 )
 from gleaner.sources.checkpoint import stored
 from gleaner.sources.config import Site, Tables
+from gleaner.sources.ledger import entries_of
 from gleaner.sources.pages import is_usable, usable_pages
 
 CATALOG_AS_OF = "2024-02-10"
@@ -203,15 +204,24 @@ def reply_url(url: str) -> Column:
     return F.concat(F.lit("http://"), host_of(url), F.lit("/reply/"), last_segment_id(url))
 
 
-def addresses(facts: DataFrame, postings: DataFrame, sites: list[Site], blocked: DataFrame) -> DataFrame:
-    """``site_id, url, email``: what each site's job takes from all snapshots of a posting or its reply page."""
-    shape = {s.shape: F.col("site_id") == s.site_id for s in sites}
-    taken = F.when(shape["paged_search"], F.col("emails")).when(shape["classifieds"], F.array("reply")).otherwise(F.slice("emails", 1, 1))
-    found = facts.select("site_id", F.col("url").alias("at"), F.explode(taken).alias("email")).where("email is not null").distinct()
-    block = blocked.select(F.col("address").alias("email"), F.lit(True).alias("blocked"))
-    found = found.join(block.distinct(), "email", "left").where(~shape["paged_search"] | F.col("blocked").isNull()).drop("blocked")
-    at = F.when(shape["classifieds"], reply_url("url")).otherwise(F.col("url"))
-    return postings.select("site_id", "url", at.alias("at")).join(found, ["site_id", "at"]).select("site_id", "url", "email").distinct()
+def taken(facts: DataFrame, sites: list[Site]) -> DataFrame:
+    """``site_id, at, email``: what each site's job takes from all snapshots of a page."""
+    paged, classifieds = (F.col("site_id").isin([s.site_id for s in sites if s.shape == shape]) for shape in ("paged_search", "classifieds"))
+    emails = F.when(paged, F.col("emails")).when(classifieds, F.array("reply")).otherwise(F.slice("emails", 1, 1))
+    return facts.select("site_id", F.col("url").alias("at"), F.explode(emails).alias("email")).where("email is not null").distinct()
+
+
+def looked_at(postings: DataFrame, sites: list[Site]) -> DataFrame:
+    """Adds ``at``: the page where the site's job looks for the posting's addresses."""
+    replies = F.col("site_id").isin([s.site_id for s in sites if s.shape == "classifieds"])
+    return postings.withColumn("at", F.when(replies, reply_url("url")).otherwise(F.col("url")))
+
+
+def with_blocked(found: DataFrame, sites: list[Site], blocked: DataFrame) -> DataFrame:
+    """Adds ``blocked``: whether the site drops blocked addresses and this is one."""
+    drops = F.col("site_id").isin([s.site_id for s in sites if s.shape == "paged_search"])
+    block = blocked.select(F.col("address").alias("email"), F.lit(True).alias("listed")).distinct()
+    return found.join(block, "email", "left").withColumn("blocked", drops & F.col("listed").isNotNull()).drop("listed")
 
 
 def catalog(pages: DataFrame, sites: list[Site], keywords: DataFrame, blocked: DataFrame, as_of=CATALOG_AS_OF) -> DataFrame:
@@ -222,16 +232,23 @@ def catalog(pages: DataFrame, sites: list[Site], keywords: DataFrame, blocked: D
     dates without a year theirs.
     """
     facts = read_boards(pages, sites)
-    lookups = {s.site_id: result_urls(facts, s, keywords) for s in sites}
-    listed = listings(facts, lookups, sites, as_of)
+    postings = stored(dated_postings(facts, all_listings(facts, sites, keywords, as_of)))
+    found = with_blocked(taken(facts, sites), sites, blocked).where("not blocked")
+    emails = looked_at(postings, sites).join(found, ["site_id", "at"]).groupBy("site_id", "url").agg(F.array_sort(F.collect_set("email")).alias("emails"))
+    return postings.join(emails, ["site_id", "url"], "left").withColumn("emails", F.coalesce("emails", F.array().cast("array<string>")))
+
+
+def all_listings(facts: DataFrame, sites: list[Site], keywords: DataFrame, as_of) -> DataFrame:
+    return listings(facts, {s.site_id: result_urls(facts, s, keywords) for s in sites}, sites, as_of)
+
+
+def dated_postings(facts: DataFrame, listed: DataFrame) -> DataFrame:
+    """``site_id, url, posted, keyword_ids`` of every posting, with late dates from its own page."""
     late = facts.where("recovered is not null").groupBy("site_id", "url").agg(F.max("recovered").alias("recovered"))
     bare = F.max(F.col("posted").isNull()).alias("bare")
     postings = listed.groupBy("site_id", "url").agg(F.max("posted").alias("posted"), F.array_sort(F.collect_set("keyword_id")).alias("keyword_ids"), bare)
-    postings = stored(postings.join(late, ["site_id", "url"], "left").select(
-        "site_id", "url", F.greatest("posted", F.when(F.col("bare"), F.col("recovered"))).alias("posted"), "keyword_ids"
-    ))
-    emails = addresses(facts, postings, sites, blocked).groupBy("site_id", "url").agg(F.array_sort(F.collect_set("email")).alias("emails"))
-    return postings.join(emails, ["site_id", "url"], "left").withColumn("emails", F.coalesce("emails", F.array().cast("array<string>")))
+    posted = F.greatest("posted", F.when(F.col("bare"), F.col("recovered"))).alias("posted")
+    return postings.join(late, ["site_id", "url"], "left").select("site_id", "url", posted, "keyword_ids")
 
 
 def posting_catalog(spark: SparkSession, folder: str, as_of=CATALOG_AS_OF) -> DataFrame:
@@ -265,16 +282,21 @@ def keyword_contact_yield(spark: SparkSession, folder: str) -> DataFrame:
     return keyword_yield(posting_catalog(spark, folder), search_sites(t), t.search_keywords)
 
 
+def on_day(facts: DataFrame, listed: DataFrame, sites: list[Site], as_of) -> DataFrame:
+    """``site_id, url`` of the postings that the sites' jobs follow for a day."""
+    undated, classifieds = (F.col("site_id").isin([s.site_id for s in sites if s.shape == shape]) for shape in ("undated_search", "classifieds"))
+    bare = listed.where(classifieds & F.col("posted").isNull()).select("site_id", "url")
+    recovered = bare.join(facts.where(F.col("recovered") == as_date(as_of)), ["site_id", "url"], "left_semi")
+    return listed.where(undated | (F.col("posted") == as_date(as_of))).select("site_id", "url").unionByName(recovered).distinct()
+
+
 def followed(facts: DataFrame, listed: DataFrame, sites: list[Site], as_of) -> DataFrame:
     """``site_id, url, role``: postings, and reply pages, that the jobs of one day look up."""
-    day = as_date(as_of)
-    shape = {s.shape: F.col("site_id") == s.site_id for s in sites}
-    on_day = listed.where(F.col("posted") == day)
-    bare = listed.where(shape["classifieds"] & F.col("posted").isNull()).select("site_id", "url").distinct()
-    details = on_day.where(~shape["classifieds"]).unionByName(listed.where(shape["undated_search"])).select("site_id", "url").unionByName(bare)
-    found = bare.join(facts.where(F.col("recovered") == day), ["site_id", "url"], "left_semi")
-    replies = on_day.where(shape["classifieds"]).select("site_id", "url").unionByName(found)
-    return details.withColumn("role", F.lit("detail")).unionByName(replies.select("site_id", reply_url("url").alias("url"), F.lit("reply").alias("role")))
+    classifieds = F.col("site_id").isin([s.site_id for s in sites if s.shape == "classifieds"])
+    day = looked_at(on_day(facts, listed, sites, as_of), sites)
+    role = F.when(classifieds, F.lit("reply")).otherwise(F.lit("detail")).alias("role")
+    bare = listed.where(classifieds & F.col("posted").isNull()).select("site_id", "url", F.lit("detail").alias("role"))
+    return day.select("site_id", F.col("at").alias("url"), role).unionByName(bare)
 
 
 def fetch_gaps(pages: DataFrame, searched: list[Site], boards: list[Site], keywords: DataFrame, as_of=HARVEST_AS_OF) -> DataFrame:
@@ -304,3 +326,46 @@ def harvest_fetch_gaps(spark: SparkSession, folder: str, as_of=HARVEST_AS_OF) ->
     """What is still to be fetched before the day's contact harvest is complete."""
     t = Tables(spark, folder)
     return fetch_gaps(t.web_pages, search_sites(t), [t.main_site("inline_board")], t.search_keywords, as_of)
+
+
+def harvest_outcomes(
+    pages: DataFrame, sites: list[Site], keywords: DataFrame, blocked: DataFrame, entries: DataFrame, as_of=HARVEST_AS_OF
+) -> DataFrame:
+    """``site_id, url, outcome, new_emails`` of every posting that the day's jobs follow or can't date.
+
+    The outcome is the first that applies: ``undated``, ``not_fetched``,
+    ``no_address``, ``blocked``, ``known`` (all its addresses are in the ledger)
+    or ``new``. An address on several postings is new on each of them.
+    """
+    facts = read_boards(pages, sites)
+    listed = all_listings(facts, sites, keywords, as_of)
+    follows = on_day(facts, listed, sites, as_of).withColumn("follows", F.lit(True))
+    undated_site = F.col("site_id").isin([s.site_id for s in sites if s.shape == "undated_search"])
+    undated = F.col("posted").isNull() & ~undated_site
+    postings = dated_postings(facts, listed).join(follows, ["site_id", "url"], "left").where(F.col("follows") | undated)
+    postings = stored(looked_at(postings.select("site_id", "url", undated.alias("undated")), sites))
+    fetched = facts.select("site_id", F.col("url").alias("at"), F.lit(True).alias("fetched")).distinct()
+    known = entries.select(F.col("entry").alias("email"), F.lit(True).alias("known")).distinct()
+    found = with_blocked(taken(facts, sites), sites, blocked).join(known, "email", "left")
+    counts = postings.join(found, ["site_id", "at"]).groupBy("site_id", "url").agg(
+        F.count_if(~F.col("blocked")).alias("open"),
+        F.array_sort(F.collect_set(F.when(~F.col("blocked") & F.col("known").isNull(), F.col("email")))).alias("new_emails"),
+    )
+    outcome = (
+        F.when(F.col("undated"), "undated")
+        .when(F.col("fetched").isNull(), "not_fetched")
+        .when(F.col("open").isNull(), "no_address")
+        .when(F.col("open") == 0, "blocked")
+        .when(F.size("new_emails") == 0, "known")
+        .otherwise("new")
+    )
+    every = postings.join(fetched, ["site_id", "at"], "left").join(counts, ["site_id", "url"], "left").withColumn("outcome", outcome)
+    new = F.when(F.col("outcome") == "new", F.col("new_emails")).otherwise(F.array().cast("array<string>"))
+    return every.select("site_id", "url", "outcome", new.alias("new_emails"))
+
+
+def posting_harvest_outcomes(spark: SparkSession, folder: str, as_of=HARVEST_AS_OF) -> DataFrame:
+    """Why the day's harvest gained what it did: one outcome for each posting."""
+    t = Tables(spark, folder)
+    entries = entries_of(t.contact_ledger)
+    return harvest_outcomes(t.web_pages, search_sites(t), t.search_keywords, t.blocked_addresses, entries, as_of)

@@ -122,3 +122,22 @@ def test_unclosed_tags_are_read_in_linear_time():
     started = time.monotonic()
     parse_html(page)
     assert time.monotonic() - started < 10
+
+
+def test_references_in_attributes():
+    """Expected values by the HTML standard's attribute rule, written by hand."""
+    cases = {
+        "x?a=1&amp;b=2&copy=3": "x?a=1&b=2&copy=3",
+        "x?a&reg=2&lt;": "x?a&reg=2<",
+        "&copy": "©",
+        "&copy;=&copyx;&#65;&#x42 &nosuch; &notit;": "©=&copyx;AB &nosuch; &notit;",
+        "&ampamp=1 &amp": "&ampamp=1 &",
+    }
+    for written, value in cases.items():
+        page = f"<p>1<a class=b href=\"{written}\" TITLE='{written}' data-x>t</a>"
+        root = parse_html(page)
+        assert select(root, "//a/@href", page) == [value]
+        assert select(root, "//a/@title", page) == [value]
+    page = "<a href=/a&amp;b&copy=1/>x</a><input value=&lt;b&gt; disabled>"
+    assert select(parse_html(page), "//a/@href", page) == ["/a&b&copy=1/"]
+    assert select(parse_html(page), "//input/@value", page) == ["<b>"]

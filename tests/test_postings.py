@@ -13,6 +13,7 @@ import brute as B
 from conftest import folder
 from gleaner.functions import html as H
 from gleaner.plans import postings as P
+from gleaner.plans.listing_health import listing_health_by_day
 
 SHAPES = ("dated_search", "paged_search", "undated_search", "classifieds")
 TOC = '//*[@id="toc_rows"]'
@@ -199,3 +200,64 @@ def test_pages_are_parsed_once(spark, monkeypatch):
     monkeypatch.setattr(P, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
     plans.append(P.posting_catalog(spark, folder("odd"))._jdf.queryExecution().executedPlan().toString())
     assert sum(p.count("ArrowEvalPython") for p in plans) == 1
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_harvest_outcomes(spark, tables):
+    day, at = dt.date(2024, 1, 15), folder(tables)
+    want, blocked, known = {}, {r["address"] for r in B.load(at, "blocked_addresses")}, B.entries(at)
+    for site, pages, _, found in crawl(at, day):
+        dates = defaultdict(set)
+        for _, url, date in found:
+            dates[url] |= {date} if date else {None, *recovered(pages[url])} if site["shape"] == "classifieds" else {None}
+        for url, own in dates.items():
+            undated = site["shape"] != "undated_search" and own == {None}
+            if not (undated or day in own or site["shape"] == "undated_search"):
+                continue
+            snapshots, emails = pages[reply(url) if site["shape"] == "classifieds" else url], set()
+            for p in snapshots:
+                if site["shape"] == "classifieds":
+                    emails.update(pick(p, "//div/ul//input/@value")[:1])
+                else:
+                    emails.update(B.NARROW.findall(p["html"])[: None if site["shape"] == "paged_search" else 1])
+            open_ = emails - blocked if site["shape"] == "paged_search" else emails
+            steps = [(undated, "undated"), (not snapshots, "not_fetched"), (not emails, "no_address"), (not open_, "blocked"), (open_ <= known, "known")]
+            outcome = next((name for holds, name in steps if holds), "new")
+            want[site["site_id"], url] = outcome, sorted(open_ - known) if outcome == "new" else []
+    got = P.posting_harvest_outcomes(spark, at).collect()
+    assert len(got) == len(want)
+    assert {(r.site_id, r.url): (r.outcome, r.new_emails) for r in got} == want
+    assert len({r.outcome for r in got}) > 2
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_listing_health(spark, tables):
+    at, month = folder(tables), "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+    slash, rows = r"\d{1,2}/\d{1,2}/\d{4}", '//*[@id="resultswrapper"]/section/div/div/div/div'
+    main, cell = '//*[@id="main-content"]', TOC + "/div[2]/p/span[2]"
+    layouts = {
+        "dated_search": ("", rows + "/a/@href", rows + "/span/text()", rf"\d{{1,2}}-{month}-\d{{4}}"),
+        "paged_search": ("&page=", main + "/div/div/div/h4/a/@href", main + "/div[2]/div/div/div/footer/span/text()", slash),
+        "inline_board": ("", '//*[@id="mainContent"]/div', '//*[@id="mainContent"]/div/span/text()', slash),
+        "classifieds": ("&s=", cell + "/a/@href", cell + "/span/text()", rf"{month}\s\d{{1,2}}"),
+        "undated_search": ("", '//*[@class="results_title"]/a/@href', None, None),
+    }
+    want = defaultdict(lambda: [0] * 5)
+    for shape, (more, links, texts, date) in layouts.items():
+        site = B.site_of(at, shape)
+        for p in B.usable_pages(at):
+            if shape == "inline_board":
+                hit = p["url"] in site["start_urls"]
+            else:
+                first = re.sub(re.escape(more) + r"\d+$", "", p["url"]) if more else p["url"]
+                hit = B.within(B.host(p["url"]), site["allowed_domains"]) and first in B.seeds(site, B.keywords(at), host=B.host(p["url"]))
+            if hit:
+                found = pick(p, links)
+                text = {"paged_search": main + "/div[3]/div/text()", "classifieds": TOC + "/div[1]/div/span[2]/span[3]/span/text()"}.get(shape)
+                pager = B.first(pick(p, text)) if text else "0"
+                last = number((pager.split() or [""])[-1] if shape == "paged_search" and pager else pager)
+                row = want[site["site_id"], p["fetched_at"].date()]
+                more_ = [1, not found, len(found), sum(bool(re.search(date, t)) for t in pick(p, texts)) if texts else 0, last is None]
+                row[:] = [a + int(b) for a, b in zip(row, more_, strict=True)]
+    got = {(r.site_id, r.fetch_day): list(r[2:]) for r in listing_health_by_day(spark, at).collect()}
+    assert got == dict(want)
