@@ -32,7 +32,7 @@ PARAMETERS = ("as_of", "days_back", "site_id", "ledger", "store")
 def jobs() -> dict:
     """Every job that runs on a table folder alone, ``job(spark, folder, ...)``, by name."""
     found = {}
-    for module in (contact_jobs, contact_reports, page_reports, link_reports, listing_reports, postings, streaming):
+    for module in (contact_jobs, contact_reports, link_reports, listing_health, listing_reports, page_reports, postings, streaming):
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters.values())
