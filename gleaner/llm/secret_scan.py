@@ -9,6 +9,7 @@ positions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,44 @@ MASK = "[secret]"
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
 
+#: Values that ``running`` handles in one go.
+BLOCK = 256
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def running(values: Column, first: Column, item: str, step: Callable, context: Callable | None = None) -> Column:
+    """All outputs of ``step`` over ``values``, which carries a number along.
+
+    ``step(at, value, shared)`` gives the next number and an array of outputs of
+    type ``item``. ``context(at, block)`` is what a block of values shares.
+    Adding to an array copies it, so outputs gather in blocks first; thousands
+    of values then take no more time each than a few.
+    """
+    none = F.array().cast(f"array<{item}>")
+
+    def take(block: Column, at: Column, shared: Column) -> Column:
+        def add(done: Column, value: Column) -> Column:
+            now, out = step(done["at"], value, shared)
+            return F.struct(now.cast("int").alias("at"), F.concat(done["out"], out).alias("out"))
+
+        return F.aggregate(block, F.struct(at.alias("at"), none.alias("out")), add)
+
+    def join(done: Column, block: Column) -> Column:
+        shared = context(done["at"], block) if context else F.lit(0)
+        return let(let(shared, lambda x: take(block, done["at"], x)), lambda r: F.struct(r["at"].alias("at"), F.concat(done["out"], F.array(r["out"])).alias("out")))
+
+    def blocks(v: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(BLOCK))
+        start = F.struct(first.cast("int").alias("at"), F.array().cast(f"array<array<{item}>>").alias("out"))
+        return F.aggregate(F.transform(starts, lambda i: F.slice(v, i, BLOCK)), start, join, lambda done: F.flatten(done["out"]))
+
+    return let(values, blocks)
+
+
 def matches(text: Column, rank: int, kind: str, pattern: str, least: int) -> Column:
     """Spans of a pattern's leftmost matches that don't overlap, with values of ``least`` characters or more.
 
@@ -56,15 +95,13 @@ def matches(text: Column, rank: int, kind: str, pattern: str, least: int) -> Col
     gap, match, value = (F.regexp_extract_all(text, whole, F.lit(i)) for i in (1, 2, 3))
     parts = F.arrays_zip(gap.alias("gap"), match.alias("match"), value.alias("value"))
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = (start + F.length(part["match"])).cast("int")
+    def add(at: Column, part: Column, _: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
+        end = start + F.length(part["match"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"))
-        found = F.when(F.length(part["value"]) >= least, F.array(span.cast(SPAN))).otherwise(none())
-        return F.struct(end.alias("at"), F.concat(done["spans"], found).alias("spans"))
+        return end, F.when(F.length(part["value"]) >= least, F.array(span.cast(SPAN))).otherwise(none())
 
-    first = F.struct(F.lit(0).alias("at"), none().alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, first, add, lambda done: done["spans"])).otherwise(none())
+    return F.when(text.rlike(pattern), running(parts, F.lit(0), SPAN, add)).otherwise(none())
 
 
 def none() -> Column:
@@ -78,10 +115,38 @@ def fixed_patterns(text: Column) -> Column:
 def steps(token: Column) -> Column:
     """A number for each pair of neighbouring characters of a token."""
 
-    def code(i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substr(token, i, F.lit(1)))
+    def code(letter: Column) -> Column:
+        return F.instr(F.lit(ALPHABET), letter)
 
-    return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: code(i) * SIZE + code(i + 1))
+    def pairs(letters: Column) -> Column:
+        n = F.size(letters) - 1
+        return F.zip_with(F.slice(letters, 1, n), F.slice(letters, 2, n), lambda a, b: code(a) * SIZE + code(b))
+
+    return let(F.regexp_extract_all(token, F.lit("(?s)."), F.lit(0)), pairs)
+
+
+def below(marks: Column, places: Column) -> Column:
+    """For each of the ascending ``places``, how many ``marks`` lie before it."""
+
+    def step(count: Column, event: Column, _: Column) -> tuple[Column, Column]:
+        is_mark = event["mark"] == 1
+        return count + event["mark"], F.when(is_mark, F.array().cast("array<int>")).otherwise(F.array(count))
+
+    def events(at: Column, mark: int) -> Column:
+        return F.transform(at, lambda x: F.struct(x.alias("at"), F.lit(mark).alias("mark")))
+
+    return running(F.array_sort(F.concat(events(places, 0), events(marks, 1))), F.lit(0), "int", step)
+
+
+def apart(found: Column, others: Column) -> Column:
+    """The spans of ``found``, ascending and free of overlaps, that overlap none of ``others``.
+
+    Then as many others begin before a span's end as end by its start.
+    """
+    begun = below(F.transform(others, lambda o: o["start"]), F.transform(found, lambda s: s["end"]))
+    ended = below(F.transform(others, lambda o: o["end"] - 1), F.transform(found, lambda s: s["start"]))
+    counts = F.struct(begun.alias("begun"), ended.alias("ended"))
+    return let(counts, lambda c: F.filter(found, lambda _, i: F.get(c["begun"], i) == F.get(c["ended"], i)))
 
 
 def log_ratios(docs: DataFrame, rows: int = SAMPLE_ROWS) -> list[float]:
@@ -134,12 +199,11 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
         total = F.aggregate(steps(span["value"]), F.lit(0.0), lambda done, pair: done + F.get(ratio, pair))
         return total >= MARGIN * F.length(span["value"])
 
-    def apart(span: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-
     # Generating one row from one keeps the optimizer from scanning the text again for each use.
     found = docs.select(F.struct(*docs.columns).alias("doc"), text.alias("text"), F.explode(F.array(F.array_sort(fixed_patterns(text)))).alias("base"))
-    more = F.filter(matches(F.col("text"), len(KINDS), *TOKEN), lambda s: apart(s) & is_random(s))
+    tokens = matches(F.col("text"), len(KINDS), *TOKEN)
+    free = let(tokens, lambda t: F.when(F.size("base") > 0, apart(t, F.col("base"))).otherwise(t))
+    more = F.filter(free, is_random)
     return found.select("*", F.explode(F.array(F.array_sort(F.concat("base", more)))).alias("spans"))
 
 
@@ -161,14 +225,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret in the texts with a mark; all documents stay."""
 
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substr("text", done["at"] + 1, span["start"] - done["at"])
-        fresh = F.concat(done["text"], before, F.lit(MASK))
-        at = F.greatest(done["at"], span["end"]).alias("at")
-        return F.struct(at, F.when(span["start"] >= done["at"], fresh).otherwise(done["text"]).alias("text"))
+    def part(at: Column, block: Column) -> Column:
+        """The text that a block of spans cuts, and where it begins."""
+        end = F.array_max(F.transform(block, lambda s: s["end"]))
+        return F.struct(F.substr("text", at + 1, F.greatest(end - at, F.lit(0))).alias("text"), at.alias("at"))
+
+    def cut(at: Column, span: Column, part: Column) -> tuple[Column, Column]:
+        before = F.substr(part["text"], at - part["at"] + 1, span["start"] - at)
+        pieces = F.when(span["start"] >= at, F.array(before, F.lit(MASK))).otherwise(F.array().cast("array<string>"))
+        return F.greatest(at, span["end"]), pieces
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("spans", start, cut, lambda done: F.concat(done["text"], F.substr("text", done["at"] + 1, F.length("text"))))
+    rest = F.substr("text", F.array_max(F.transform("spans", lambda s: s["end"])) + 1, F.length("text"))
+    masked = F.concat(F.array_join(running(F.col("spans"), F.lit(0), "string", cut, part), ""), rest)
     text = F.when(F.size("spans") > 0, masked).otherwise(F.col("doc.text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     found = find_secrets(docs, log_ratios(docs))
