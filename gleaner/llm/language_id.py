@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm.tables import read_table, stored
@@ -157,10 +157,25 @@ def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> Model | None:
     size = F.when(F.pmod(draw, F.lit(4)) == 0, F.pmod(F.shiftright(draw, 8), F.lit(WINDOW)) + 16).otherwise(WINDOW)
     window = F.substr("text", begin, size.cast("int")).alias("window")
     sample = labelled.filter(has_letter("text") & F.col("lang").isNotNull()).select("doc_id", window, "lang")
-    found = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "lang", "window").limit(rows).collect()
+    found = smallest_hashes(sample, labelled.filter("lang is not null").count(), rows)
     return train([r["window"].encode() for r in found], [r["lang"] for r in found]) if found else None
 
 
+def smallest_hashes(sample: DataFrame, count: int, rows: int) -> list[Row]:
+    """The first ``rows`` rows of about ``count`` in the order of their doc_id's hash.
+
+    Each task passes on only hashes so small that little more than the result
+    is left of all, so the driver gets as much from a large table as from a small one.
+    """
+    key, share = F.xxhash64("doc_id"), 1.2 * rows / max(1, count)
+    while True:
+        few = sample.filter(key < F.lit(int(share * 2**64) - 2**63)) if share < 1 else sample
+        found = few.orderBy(key, "doc_id", "lang", "window").limit(rows).collect()
+        if len(found) == rows or share >= 1:
+            return found
+        share *= 2
+
+
 def has_letter(text: str) -> Column:
     return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
