@@ -22,7 +22,7 @@ SEQUENCE = 2048
 AXES = 3
 AXIS_BITS = 16
 BUCKETS = 1024
-BATCH_ROWS = 256
+BATCH_BYTES = 2 << 20
 
 #: Documents' mean vectors lie well within this distance of the origin on each axis.
 REACH = 1.0
@@ -98,26 +98,25 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = SEQUENC
     only the last sequence of each partition is padded. ``sequence_id`` has the
     partition in its upper bits.
     """
-    end = np.array([end_id], ID).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_all, at = encoder(tokenizer, keeps_space=False).encode, 0
+        encode, at = encoder(tokenizer, keeps_space=False).encode, 0
         for batch in batches:
-            for i in range(0, len(batch), BATCH_ROWS):
-                doc_ids, parts, texts = batch.slice(i, BATCH_ROWS).columns
-                base = parts[0].as_py() << 40
-                rows = []
-                for doc_id, ids in zip(doc_ids.to_pylist(), encode_all([t.as_py() or b"" for t in texts]), strict=True):
-                    ids += end
-                    total, start = len(ids) // ID.itemsize, 0
-                    while start < total:
-                        n = min(total - start, length - at % length)
-                        piece = ids[start * ID.itemsize : (start + n) * ID.itemsize]
-                        rows.append((doc_id, start, n, total, base + at // length, at % length, piece))
-                        start, at = start + n, at + n
-                columns = [pa.array(x, pa.int64()) for x in list(zip(*rows, strict=True))[:6]]
-                columns.append(pa.array([r[6] for r in rows], pa.binary()))
+            for i, j in slices(batch.column(2), BATCH_BYTES):
+                doc_ids, parts, texts = batch.slice(i, j - i).columns
+                ids, tokens = encode(texts, end_id)
+                ends = np.cumsum(tokens)
+                # Documents and sequences both cut the row of all ids.
+                begins = np.union1d(ends - tokens, np.arange(-at % length, len(ids), length))
+                doc = np.searchsorted(ends, begins, "right")
+                place = begins + at
+                sizes = np.diff(begins, append=len(ids))
+                raw = pa.py_buffer(ids)
+                cuts = pa.py_buffer((np.append(begins, len(ids)) * ID.itemsize).astype(np.int32))
+                numbers = [begins - (ends - tokens)[doc], sizes, tokens[doc], (parts[0].as_py() << 40) + place // length, place % length]
+                columns = [doc_ids.take(pa.array(doc)), *map(pa.array, numbers), pa.Array.from_buffers(pa.binary(), len(begins), [None, cuts, raw])]
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
+                at += len(ids)
 
     return along_curve(docs).select("doc_id", F.spark_partition_id().alias("part"), "text").mapInArrow(run, PIECES)
 

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from gleaner.llm.fingerprints import range_of
 from gleaner.llm.tables import new_folder, read_table
 from gleaner.llm.tokens import ID, encoder, tokenizer_path
+from gleaner.llm.words import slices
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-BATCH_ROWS = 256
+BATCH_BYTES = 2 << 20
 
 COLUMNS = "doc_id long, part int, part_start long, n_tokens int, ids array<int>"
 
@@ -39,23 +40,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    end = np.array([end_id], ID).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_all, start = encoder(tokenizer, keeps_space=True).encode, 0
+        pieces, start = encoder(tokenizer, keeps_space=True), 0
         for batch in batches:
-            for i in range(0, len(batch), BATCH_ROWS):
-                doc_id, part, texts = batch.slice(i, BATCH_ROWS).columns
-                ids = [x + end for x in encode_all([t.as_py() or b"" for t in texts])]
-                lengths = np.array([len(x) // ID.itemsize for x in ids], np.int32)
-                ends = np.cumsum(lengths, dtype=np.int64)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32))
-                )
-                starts = pa.array(start + ends - lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [doc_id, part, starts, pa.array(lengths), lists], ["doc_id", "part", "part_start", "n_tokens", "ids"]
-                )
+            for i, j in slices(batch.column(2), BATCH_BYTES):
+                doc_id, part, texts = batch.slice(i, j - i).columns
+                ids, lengths = pieces.encode(texts, end_id)
+                ends = np.cumsum(lengths)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids.view(np.int32)))
+                columns = [doc_id, part, pa.array(start + ends - lengths), pa.array(lengths.astype(np.int32)), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "part_start", "n_tokens", "ids"])
                 start += int(ends[-1])
 
     encoded = ordered.select("doc_id", F.spark_partition_id().alias("part"), "text").mapInArrow(encode, COLUMNS)

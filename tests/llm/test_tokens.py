@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import os
+import random
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from gleaner.llm import packing, token_files
+from gleaner.llm import packing, token_files, tokens
 from gleaner.llm.tables import new_folder
 
 ROWS = [
@@ -81,3 +86,33 @@ def test_hilbert_keys_are_a_path(axes):
     assert sorted(keys.tolist()) == list(range(8**axes))
     path = points[np.argsort(keys)]
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
+
+
+@pytest.mark.parametrize(("name", "keeps_space"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_encoder_equals_the_library(name, keeps_space):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    rng, library = random.Random(8), Tokenizer.from_file(path)
+    parts = [*"aZé9.,'-\n\t \x1c\x85\xa0 　 ”€×語ΣSß", "The", "ing", "don't", " U.S.", " été.", "×.", "  ", "İ", "é", "<|x", "😀", " “Q"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(20_000)]
+    encode = tokens.PieceEncoder(path, keeps_space).encode
+    for i in range(0, len(texts), 500):
+        some = texts[i : i + 500]
+        ids, counts = encode(pa.array([x.encode() for x in some], pa.binary()), 7)
+        want = [[*e.ids, 7] for e in library.encode_batch(some, add_special_tokens=False)]
+        assert counts.tolist() == [len(x) for x in want]
+        assert ids.tolist() == [x for row in want for x in row]
+
+
+def test_few_documents_are_read_selectively(spark, scratch):
+    """Page indexes and column choice let a reader skip what it does not need."""
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 300) AS text").coalesce(1)
+    token_files.write_tokens(docs, f"{scratch}/tokens", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    some = token_files.read_tokens(spark, f"{scratch}/tokens").where("doc_id = 1234").select("doc_id", "n_tokens")
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(doc_id,1234)" in plan
+    assert "ids" not in re.search(r"ReadSchema: (\S+)", plan)[1]
+    assert some.count() == 1
+    for name in glob.glob(f"{scratch}/tokens/*.parquet"):
+        column = pq.ParquetFile(name).metadata.row_group(0).column(0)
+        assert column.has_offset_index
+        assert column.has_column_index
