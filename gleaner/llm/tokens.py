@@ -115,7 +115,8 @@ class PieceEncoder:
         codes = np.insert(numbered.indices.to_numpy(), first[1:], len(pieces))
         sizes = size[codes]
         ends = np.cumsum(sizes)
-        ids = np.frombuffer(b"".join(found), ID)[np.repeat(begin[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        moved = (begin[codes] - (ends - sizes)).astype(np.int32)
+        ids = np.frombuffer(b"".join(found), ID)[np.repeat(moved, sizes) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
         text_ends = ends[first[1:] + np.arange(len(texts))]
         return ids, np.diff(text_ends, prepend=0)
 
