@@ -34,31 +34,52 @@ SHARD_BYTES = 8 << 20
 #: Windows that one search handles after another; longer passages are searched in parts.
 SEARCH_WINDOWS = 100
 
+#: Documents with one anchor, beyond which its windows are dealt out by a second hash too.
+HOT_DOCUMENTS = 256
+
 NO_WORDS = hashlib.sha256(b"").hexdigest()
 
 
-def passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: text, first word, end, anchor."""
+def sliding(values: np.ndarray, span: int, choose: np.ufunc) -> np.ndarray:
+    """The least or greatest of every ``span`` neighbouring values."""
+    covered = 1
+    while covered < span:
+        step = min(covered, span - covered)
+        values = choose(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def for_row(anchors: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Anchors as seen from one row of several, so that one lookup serves them all."""
+    return anchors ^ mix(row.astype(U64) + U64(1))
+
+
+def passages(words: Words, hot: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one anchor: text, first word, end, anchor, and what it was before a split.
+
+    ``hot`` has anchors (``for_row``) that too many documents share. Their
+    windows also go by the greatest hash in them; equal ones agree in that as well.
+    """
     n = len(words.hashes) - ANCHOR_WORDS + 1
     starts = len(words.hashes) - WINDOW + 1
     if starts <= 0:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, U64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, U64),) * 2
     runs = words.hashes[:n]
     for i in range(1, ANCHOR_WORDS):
         runs = runs * U64(0x9E3779B97F4A7C15) + words.hashes[i : i + n]
-    least, covered, span = mix(runs), 1, WINDOW - ANCHOR_WORDS + 1
-    while covered < span:
-        step = min(covered, span - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
+    runs, span = mix(runs), WINDOW - ANCHOR_WORDS + 1
+    anchor = least = sliding(runs, span, np.minimum)
     text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[:starts]
+    if hot is not None and len(hot):
+        anchor = np.where(np.isin(for_row(least, text), hot), mix(least ^ sliding(runs, span, np.maximum)), least)
     inside = np.arange(starts) + WINDOW <= words.first[text + 1]
     new = np.ones(starts, bool)
-    new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
+    new[1:] = (anchor[1:] != anchor[:-1]) | (least[1:] != least[:-1]) | (text[1:] != text[:-1])
     begin = np.flatnonzero(new & inside)
     last = np.append(np.flatnonzero(new)[1:], starts)[np.searchsorted(np.flatnonzero(new), begin)] - 1
     last = np.minimum(last, words.first[text[begin] + 1] - WINDOW)
-    return text[begin], begin, last + WINDOW, least[begin]
+    return text[begin], begin, last + WINDOW, anchor[begin], least[begin]
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -70,7 +91,7 @@ def scan(docs: DataFrame) -> DataFrame:
             for i, j in slices(batch.column(1)):
                 part = batch.column(1).slice(i, j - i)
                 words = split_words(part)
-                text, _, _, anchor = passages(words)
+                text, _, _, anchor, _ = passages(words)
                 ends = np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32)
                 digests = [hashlib.sha256(b" ".join((t.as_py() or b"").split())).hexdigest() for t in part]
                 yield pa.RecordBatch.from_arrays(
@@ -87,7 +108,7 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
-    """The passages of ``doc_id, text, anchors`` that have one of the given anchors.
+    """The passages of ``doc_id, text, anchors, hot`` that have one of the given anchors; ``hot`` ones are split.
 
     Returns ``doc_id, anchor, begin, words``; ``begin`` counts the words before.
     """
@@ -96,12 +117,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in slices(batch.column(1)):
-                ids, texts, lists = batch.slice(i, j - i).columns
-                words = split_words(texts)
-                text, begin, end, anchor = passages(words)
-                row = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
-                wanted = lists.flatten().to_numpy().view(U64) ^ mix(row.astype(U64) + U64(1))
-                some = np.flatnonzero(np.isin(anchor ^ mix(text.astype(U64) + U64(1)), wanted))
+                ids, texts, *lists = batch.slice(i, j - i).columns
+                words, row = split_words(texts), np.arange(len(ids))
+                wanted, hot = (for_row(x.flatten().to_numpy().view(U64), np.repeat(row, x.value_lengths().to_numpy())) for x in lists)
+                text, begin, end, anchor, unsplit = passages(words, hot)
+                some = np.flatnonzero(np.isin(for_row(unsplit, text), wanted))
                 found = [words.text(begin[k], end[k]) for k in some]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -113,7 +133,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                     names,
                 )
 
-    return docs.select("doc_id", "text", "anchors").mapInArrow(run, "doc_id long, anchor long, begin long, words binary")
+    return docs.select("doc_id", "text", "anchors", "hot").mapInArrow(run, "doc_id long, anchor long, begin long, words binary")
 
 
 def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -212,9 +232,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     known = read.join(stored(firsts, "firsts"), "sha256", "left")
 
     anchors = known.filter("doc_id = first").select("doc_id", F.explode(F.array_distinct("anchors")).alias("anchor"))
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    wanted = anchors.join(stored(shared.select("anchor"), "shared"), "anchor")
-    wanted = wanted.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).filter("a < b")
+    wanted = anchors.join(stored(shared.select("anchor", (F.col("n") > HOT_DOCUMENTS).alias("hot")), "shared"), "anchor")
+    wanted = wanted.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("hot"))
     suspects = stored(docs.join(stored(wanted, "wanted"), "doc_id"), "suspects")
 
     found = shared_passages(suspects).withColumn("passage", F.xxhash64("words"))

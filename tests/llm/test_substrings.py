@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from gleaner.llm import substring_dedup
 
 
@@ -24,7 +26,9 @@ def removed_words(rows):
     return out
 
 
-def test_against_all_windows(spark):
+@pytest.mark.parametrize("hot", [substring_dedup.HOT_DOCUMENTS, 3])
+def test_against_all_windows(spark, monkeypatch, hot):
+    monkeypatch.setattr(substring_dedup, "HOT_DOCUMENTS", hot)
     rng = random.Random(6)
 
     def words(n, vocabulary=900):
