@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gleaner.llm.tables import read_table
 from gleaner.llm.tokens import ID, encoder, tokenizer_path
-from gleaner.llm.words import mix, slices, split_words, sum_by_text
+from gleaner.llm.words import slices, split_words, sum_by_text
 
 SEQUENCE = 2048
 AXES = 3
