@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleaner.functions.patterns import DATE_ISO, DATE_LABELLED, DATE_SLASH
+from gleaner.functions.patterns import DATE_LABELLED
 
 
 def _col(c) -> Column:
@@ -48,14 +48,6 @@ def labelled_date_raw(text) -> Column:
     return first_match(text, DATE_LABELLED)
 
 
-def slash_date_raw(text) -> Column:
-    return first_match(text, DATE_SLASH)
-
-
-def iso_date_raw(text) -> Column:
-    return first_match(text, DATE_ISO)
-
-
 def parse_day_month_year(raw) -> Column:
     """``15-Jan-2024`` (English month abbreviation)."""
     return F.try_to_date(_col(raw), "d-MMM-yyyy")
@@ -95,16 +87,6 @@ def parse_month_day(raw, as_of) -> Column:
     return F.when(ok & month_day.isNotNull(), in_year(year))
 
 
-def any_date(raw, as_of) -> Column:
-    """The first of the four board layouts that reads ``raw``."""
-    return F.coalesce(
-        parse_day_month_year(raw),
-        parse_month_day_year(raw),
-        parse_iso(raw),
-        parse_month_day(raw, as_of),
-    )
-
-
 def target_day(as_of, days_back: int = 0) -> Column:
     """The single day a run keeps: ``as_of`` minus ``days_back`` days."""
     return F.date_sub(as_date(as_of), int(days_back))

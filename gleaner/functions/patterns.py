@@ -32,6 +32,3 @@ def linear(address: str) -> str:
 DATE_LABELLED = r"\w+:\D([A-Za-z0-9-]+)"
 DATE_SLASH = r"(\d{1,2}\/\d{1,2}\/\d{4})"
 DATE_ISO = r"(\d{4}\-\d{1,2}\-\d{1,2})"
-
-# A result range such as "1 - 100" on a pager: the first two digit runs.
-RANGE_DIGITS = r"(\d+)\D+(\d+)"

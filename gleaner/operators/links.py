@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions.select import select_values
-from gleaner.functions.urls import host_of, resolve_url, within_domains
 from gleaner.sources.pages import is_usable
 
 
@@ -31,20 +30,6 @@ def page_links(pages: DataFrame, path: str = "//a/@href", keep=("page_id", "url"
     )
 
 
-def resolve_links(links: DataFrame, base: str = "url", href: str = "href", out: str = "target") -> DataFrame:
-    """Add the absolute, fragment-free ``out`` URL and its lower-cased host."""
-    return links.withColumn(out, resolve_url(F.col(base), F.col(href))).withColumn(
-        out + "_host", host_of(F.col(out))
-    )
-
-
-def keep_within(df: DataFrame, host_col: str, domains) -> DataFrame:
-    """Keep rows whose host is within the allowed domains (list or array column)."""
-    if isinstance(domains, (list, tuple)):
-        domains = F.array(*[F.lit(d) for d in domains]) if domains else F.array().cast("array<string>")
-    return df.where(within_domains(F.col(host_col), domains))
-
-
 def usable_at(pages: DataFrame) -> DataFrame:
     """Narrow (url, page_id, fetched_at) of usable pages, replays removed."""
     return pages.where(is_usable()).select("url", "page_id", "fetched_at").distinct()
@@ -84,9 +69,3 @@ def follow(frontier: DataFrame, pages: DataFrame, url_col: str = "url") -> DataF
     targets = targets.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SNAPSHOT_PARTS - 1))))
     snapshots = usable_at(pages).withColumn("_part", F.pmod(F.xxhash64("page_id"), F.lit(SNAPSHOT_PARTS)).cast("int"))
     return snapshots.join(targets, ["url", "_part"], "left_semi").drop("_part")
-
-
-def not_stored(frontier: DataFrame, pages: DataFrame, url_col: str = "url") -> DataFrame:
-    """Frontier rows with no usable stored page at exactly their URL."""
-    stored = pages.where(is_usable()).select(F.col("url").alias("_stored")).distinct()
-    return frontier.join(stored, frontier[url_col] == stored["_stored"], "left_anti")

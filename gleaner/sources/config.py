@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gleaner.sources.ledger import read_ledger_lines
 from gleaner.sources.package import ship_package
@@ -131,7 +130,3 @@ def sites_frame(spark: SparkSession, sites: list[Site]) -> DataFrame:
         [(s.site_id, list(s.allowed_domains)) for s in sites],
         "site_id bigint, allowed_domains array<string>",
     )
-
-
-def keywords_of(search_keywords: DataFrame) -> DataFrame:
-    return search_keywords.select(F.col("keyword_id").cast("bigint"), "keyword")

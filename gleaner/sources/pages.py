@@ -49,10 +49,6 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(is_usable())
 
 
-def with_host(pages: DataFrame, name: str = "host") -> DataFrame:
-    return pages.withColumn(name, host_of("url"))
-
-
 def on_site(pages: DataFrame, domains) -> DataFrame:
     """Pages whose host is one of ``domains`` or a subdomain of one.
 
